@@ -103,27 +103,31 @@ def upsert_by_key(existing: DataFrame, incoming: DataFrame, keys: list[str],
     """Merge ``incoming`` into ``existing`` by key: an incoming row replaces the existing
     row with its key, other existing rows stay, new keys are added.
 
-    ``incoming_order`` ranks incoming rows that share a key (first wins).  The merge is
-    one shuffle on the key followed by a per-key ``row_number`` filter, which Spark
-    runs as a group-limit without sorting whole partitions by every column.
+    ``incoming_order`` ranks incoming rows that share a key (first wins); only the
+    incoming batch is ranked.  Existing rows are removed with a null-safe anti join on
+    the incoming keys, which adaptive execution broadcasts when the batch is small, so
+    the large existing table is neither sorted nor shuffled by a window.
     """
-    order = list(incoming_order or [])
-    tagged = reduce(DataFrame.unionByName, [
-        existing.withColumn("_src", F.lit(1)),
-        incoming.select(*existing.columns).withColumn("_src", F.lit(0)),
-    ])
-    window = Window.partitionBy(*keys).orderBy(F.col("_src").asc(), *order)
-    return (tagged.withColumn("_rank", F.row_number().over(window))
-            .where(F.col("_rank") == 1).drop("_rank", "_src"))
+    order = list(incoming_order or []) or [F.col(c) for c in incoming.columns if c not in keys]
+    ranked = incoming.select(*existing.columns).withColumn(
+        "_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    winners = ranked.where(F.col("_rank") == 1).drop("_rank")
+    incoming_keys = winners.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
+    cond = reduce(lambda a, b: a & b, [existing[k].eqNullSafe(incoming_keys[f"_key_{k}"]) for k in keys])
+    return existing.join(incoming_keys, cond, "left_anti").unionByName(winners)
 
 
 def write_clustered(df: DataFrame, path: str, cluster_by: list[str], sort_by: list[str],
                     fmt: str = "parquet", mode: str = "overwrite") -> None:
-    """Store rows so that each ``cluster_by`` key sits together in one file, ordered by
-    ``sort_by`` inside it.  A reader of one key touches one file and, thanks to
-    Parquet min/max statistics, few row groups; the rows come back in clustering order."""
-    (df.repartition(*[F.col(c) for c in cluster_by])
-       .sortWithinPartitions(*[F.col(c) for c in cluster_by + sort_by])
+    """Store rows ordered by ``cluster_by`` then ``sort_by``, so each partition key's rows
+    sit together and in clustering order.
+
+    Range partitioning on the full ordering splits even a very large key across several
+    consecutive files instead of one task; Parquet min/max statistics then let a reader
+    of one key skip every other file and row group.
+    """
+    order = [F.col(c) for c in cluster_by + sort_by]
+    (df.repartitionByRange(*order).sortWithinPartitions(*order)
        .write.format(fmt).mode(mode).save(path))
 
 
