@@ -21,9 +21,10 @@ from cadence.functions.time import calendar_parts, epoch_ms_to_timestamp
 from cadence.operators.filters import filter_song_plays
 
 
-def staging_events(raw_events: DataFrame) -> DataFrame:
+def staging_events(raw_events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw log events in the warehouse staging form: one row per log line, snake_case
-    names, text unchanged, and a failure on any value that does not fit its type."""
+    names, text unchanged, and a failure on any value that does not fit its type.
+    Columns named in ``keep`` (such as the source file) are carried along at the end."""
     c = F.col
     return raw_events.select(
         c("artist"), c("auth"),
@@ -39,6 +40,7 @@ def staging_events(raw_events: DataFrame) -> DataFrame:
         strict_cast(c("ts"), "bigint", "ts").alias("ts"),
         c("userAgent").alias("user_agent"),
         c("userId").cast("string").alias("user_id"),
+        *[c(k) for k in keep],
     )
 
 
