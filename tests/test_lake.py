@@ -38,3 +38,24 @@ def test_expand_copies_keeps_the_bag_and_spreads_hot_rows(spark):
     assert counts == {"a": 1, "b": 3, "hot": 50_000}
     spread = (out.where("k = 'hot'").groupBy(F.spark_partition_id().alias("p")).count().count())
     assert spread > 1
+
+
+def test_distance_model_recovers_a_known_relation(spark):
+    from cadence.plans.model import train_distance_model
+    import random
+    rng = random.Random(3)
+    rows = []
+    for i in range(600):
+        x, y, z = rng.uniform(-5, 5), rng.uniform(-5, 5), rng.uniform(-5, 5)
+        rows.append((x, y, z, int(round(100 + 2 * x - 3 * y + 0.5 * z)), 1 + i % 3))
+    pairs = spark.createDataFrame(rows, "x double, y double, z double, distanceFromObject bigint, _copies bigint")
+    _, report = train_distance_model(pairs)
+    r = report.first()
+    assert r.rmse < 0.5 < r.baseline_rmse
+    assert r.coefficients == pytest.approx([2, -3, 0.5], abs=0.05)
+
+
+def test_distance_model_report_on_sensor_pairs(spark, tiny_dir):
+    r = jobs.step_distance_model(spark, tiny_dir).first()
+    assert r.train_rows > 0 and r.test_rows > 0
+    assert r.rmse is not None and r.rmse <= 1.2 * r.baseline_rmse
