@@ -77,7 +77,7 @@ def customers_curated(trusted: DataFrame, readings: DataFrame, semi: bool = Fals
     if semi:
         users = readings.select(F.col("user")).distinct()
         return trusted.join(users, trusted["email"] == users["user"], "left_semi")
-    return expand_copies(customers_curated_weighted(trusted, readings))
+    return expand_copies(customers_curated_weighted(trusted, readings), redistribute=True)
 
 
 def step_trainer_trusted_weighted(steps: DataFrame, curated_weighted: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def step_trainer_trusted(steps: DataFrame, curated: DataFrame, semi: bool = Fals
         serials = curated.select("serialNumber").distinct()
         return steps.select(*STEP_COLUMNS).join(serials, "serialNumber", "left_semi").select(*STEP_COLUMNS)
     weighted = count_by_key(curated.select("serialNumber"), ["serialNumber"])
-    return expand_copies(step_trainer_trusted_weighted(steps, weighted))
+    return expand_copies(step_trainer_trusted_weighted(steps, weighted), redistribute=True)
 
 
 def sensor_pairs_weighted(steps_weighted: DataFrame, readings_weighted: DataFrame) -> DataFrame:
@@ -121,7 +121,8 @@ def machine_learning_curated(step_trusted: DataFrame, accel_trusted: DataFrame)
     expanded to ``n * m`` rows.
     """
     return expand_copies(sensor_pairs_weighted(collapse(step_trusted.select(*STEP_COLUMNS)),
-                                               collapse(accel_trusted.select(*ACCELEROMETER_COLUMNS))))
+                                               collapse(accel_trusted.select(*ACCELEROMETER_COLUMNS))),
+                         redistribute=True)
 
 
 def consent_early_readings(trusted: DataFrame, readings: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def _batch_row_id(batch_id: int):
 
 
 def songplays_stream(spark: SparkSession, log_root: str, songs: DataFrame, sink: str, checkpoint: str,
-                     max_files_per_trigger: int | None = 16, available_now: bool = True) -> StreamingQuery:
+                     max_files_per_trigger: int | None = 32, available_now: bool = True) -> StreamingQuery:
     """Append warehouse fact rows for newly arrived log files.
 
     The fixed song catalogue is joined to each micro-batch of plays (a stream-static
@@ -94,7 +94,7 @@ def read_songplays(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def plays_per_hour_stream(spark: SparkSession, log_root: str, sink: str, checkpoint: str,
-                          lateness: str = "8 days", max_files_per_trigger: int | None = 16,
+                          lateness: str = "8 days", max_files_per_trigger: int | None = 32,
                           available_now: bool = True) -> StreamingQuery:
     """Plays per event-time clock hour, counting rows that arrive up to ``lateness`` late."""
     plays = filter_song_plays(_log_stream(spark, log_root, max_files_per_trigger))
@@ -143,7 +143,7 @@ def _null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]):
 
 
 def dedup_events_stream(spark: SparkSession, log_root: str, sink: str, checkpoint: str,
-                        redelivery_days: int = 8, max_files_per_trigger: int | None = 16,
+                        redelivery_days: int = 8, max_files_per_trigger: int | None = 32,
                         available_now: bool = True) -> StreamingQuery:
     """Load each log event once (all fields but the file equal, NULLs equal), with
     ``first_file``, the earliest file that delivered it.
@@ -182,7 +182,7 @@ def read_dedup_events(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def accelerometer_trusted_stream(spark: SparkSession, readings_root: str, customers: DataFrame, sink: str,
-                                 checkpoint: str, max_files_per_trigger: int | None = 16,
+                                 checkpoint: str, max_files_per_trigger: int | None = 32,
                                  available_now: bool = True) -> StreamingQuery:
     """Keep arriving readings of consenting customers, once per trusted record of their email.
 
@@ -203,7 +203,7 @@ def accelerometer_trusted_stream(spark: SparkSession, readings_root: str, custom
 
 def sensor_pairs_stream(spark: SparkSession, steps_root: str, readings_root: str, customers: DataFrame,
                         sink: str, checkpoint: str, delay: str = "1 hour",
-                        max_files_per_trigger: int | None = 16, available_now: bool = True) -> StreamingQuery:
+                        max_files_per_trigger: int | None = 32, available_now: bool = True) -> StreamingQuery:
     """Pair step-trainer and accelerometer readings taken at the same instant as both
     streams arrive (a stream-stream inner join on the reading time).
 
@@ -294,7 +294,7 @@ def _sessionize(gap_ms: int):
 
 def user_sessions_stream(spark: SparkSession, log_root: str, sink: str, checkpoint: str,
                          lateness: str = "8 days", gap_ms: int = PERIOD_GAP_MS,
-                         max_files_per_trigger: int | None = 16, available_now: bool = True) -> StreamingQuery:
+                         max_files_per_trigger: int | None = 32, available_now: bool = True) -> StreamingQuery:
     """Cut each user's events into activity periods separated by ``gap_ms`` of inactivity.
 
     Per user, the state holds summaries (start, end, events, plays) of the periods that
