@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence import schemas
-from cadence.functions.time import date_in_text
 from cadence.plans import lake, lookups, pipelines, warehouse
 from cadence.plans.bikeshare import station_traffic
 from cadence.session import configure
@@ -23,8 +22,7 @@ from cadence.sinks.tables import (
     create_database, create_table, drop_table, insert_select, stage_replace,
 )
 from cadence.sources.files import (
-    scan_csv_directory, scan_csv_month, scan_csv_typed, scan_json_auto, scan_json_partitioned,
-    scan_json_strict,
+    scan_csv_directory, scan_csv_month, scan_csv_typed, scan_json_auto, scan_json_backfill, scan_json_strict,
 )
 
 # Lake zone folders, as (entity, zone).
@@ -121,10 +119,11 @@ def consolidate_event_files(spark: SparkSession, csv_root: str, out_path: str) -
 
 def read_consolidated(spark: SparkSession, path: str) -> DataFrame:
     """The consolidated play file set, every field as text."""
-    return (spark.read.schema(", ".join(f"`{c}` STRING" for c in schemas.CONSOLIDATED_COLUMNS))
-            .option("header", True).option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    df = (spark.read.schema(", ".join(f"`{c}` STRING" for c in schemas.CONSOLIDATED_COLUMNS))
+          .option("header", True).option("escape", '"')
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .csv(path))
+    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in schemas.CONSOLIDATED_COLUMNS])
 
 
 LOOKUP_TABLE_LAYOUT = {
@@ -205,9 +204,7 @@ def log_backfill_range(spark: SparkSession, log_root: str, start: date, end: dat
     the filter on the partition column means other days' folders are never read.
     """
     configure(spark)
-    logs = scan_json_partitioned(spark, log_root, schemas.RAW_LOG_EVENT, "source_file")
-    file_date = date_in_text("source_file")
-    in_range = logs.where((file_date >= F.lit(start)) & (file_date <= F.lit(end)))
+    in_range = scan_json_backfill(spark, log_root, schemas.RAW_LOG_EVENT, start, end, "source_file")
     return warehouse.staging_events(in_range, keep=("source_file",))
 
 

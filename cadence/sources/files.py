@@ -103,14 +103,31 @@ def scan_csv_directory(spark: SparkSession, path: str, columns: list[str]) -> Da
     """Every CSV file under ``path`` (all sub-folders) with one header line per file, every
     field kept as text exactly as written, plus ``file_name``, the path of its file.
 
-    Quoted fields may hold commas and doubled quotes; a quoted empty field stays ``''``.
+    Quoted fields may hold commas and doubled quotes; blank fields are ``''``, never NULL.
     """
     schema = StructType([StructField(c, StringType(), True) for c in columns])
     df = (spark.read.schema(schema).option("header", True).option("escape", '"')
           .option("encoding", "UTF-8").option("mode", "FAILFAST").option("multiLine", False)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("recursiveFileLookup", True).csv(path))
-    return df.select(*columns, F.col("_metadata.file_path").alias("file_name"))
+    # Spark reads both a quoted empty field and a bare blank as NULL; in these all-text
+    # files a blank is always the empty string.
+    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns],
+                     F.col("_metadata.file_path").alias("file_name"))
+
+
+def scan_json_backfill(spark: SparkSession, root: str, schema: StructType, start: date, end: date,
+                       partition_column: str = "source_file") -> DataFrame:
+    """JSON lines of the daily files dated ``start`` to ``end`` (inclusive) in a layout of
+    ``<root>/<partition_column>=<file name>/`` folders, the date taken from the file name.
+
+    The date filter is on the partition column, so only folders in the range are
+    listed and read; dates without a file are simply absent.
+    """
+    from cadence.functions.time import date_in_text
+    files = scan_json_partitioned(spark, root, schema, partition_column)
+    file_date = date_in_text(partition_column)
+    return files.where((file_date >= F.lit(start)) & (file_date <= F.lit(end)))
 
 
 def dates_between(start: date, end: date) -> list[date]:
