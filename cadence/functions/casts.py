@@ -25,6 +25,20 @@ def strict_cast(c: Column | str, dtype: DataType | str, label: str = "value") ->
         F.coalesce(converted, F.raise_error(message).cast(target)))
 
 
+def cast_field(df: DataFrame, name: str, dtype: DataType | str, label: str | None = None) -> Column:
+    """Column ``name`` of ``df`` as ``dtype``: unchanged when it already has that type,
+    a plain cast to text, and a strict cast otherwise.  Leaving columns untouched when no
+    conversion is needed keeps filters on them eligible for pushdown into the scan."""
+    target = dtype if isinstance(dtype, str) else dtype.simpleString()
+    source = df.schema[name].dataType.simpleString()
+    col = F.col(f"`{name}`")
+    if source == target:
+        return col
+    if target == "string":
+        return col.cast("string")
+    return strict_cast(col, target, label or name)
+
+
 def blank_to_null(c: Column | str) -> Column:
     """The empty string as NULL, other text unchanged."""
     return F.nullif(_col(c), F.lit(""))
@@ -73,5 +87,5 @@ def cast_text_columns(df: DataFrame, schema: StructType) -> DataFrame:
 
 def conform(df: DataFrame, schema: StructType, label: str = "load") -> DataFrame:
     """Select ``schema``'s columns from ``df`` by name, strictly cast to the declared types."""
-    return df.select(*[strict_cast(F.col(f.name), f.dataType, f"{label}.{f.name}").alias(f.name)
+    return df.select(*[cast_field(df, f.name, f.dataType, f"{label}.{f.name}").alias(f.name)
                        for f in schema.fields])

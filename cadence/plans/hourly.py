@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.casts import strict_cast, text_to_int, truncate_to_whole
+from cadence.functions.casts import cast_field, text_to_int, truncate_to_whole
 from cadence.functions.keys import hash_play_id
 from cadence.functions.time import calendar_parts, epoch_ms_to_timestamp
 from cadence.operators.filters import filter_song_plays
@@ -27,15 +27,15 @@ def staging_events(raw_events: DataFrame) -> DataFrame:
     c = F.col
     return raw_events.select(
         c("artist"), c("auth"), c("firstName").alias("firstname"), c("gender"),
-        strict_cast(c("itemInSession"), "int", "iteminsession").alias("iteminsession"),
+        cast_field(raw_events, "itemInSession", "int", "iteminsession").alias("iteminsession"),
         c("lastName").alias("lastname"),
         truncate_to_whole(c("length"), "length").alias("length"),
         c("level"), c("location"), c("method"), c("page"),
         truncate_to_whole(c("registration"), "registration").alias("registration"),
-        strict_cast(c("sessionId"), "int", "sessionid").alias("sessionid"),
+        cast_field(raw_events, "sessionId", "int", "sessionid").alias("sessionid"),
         c("song"),
-        strict_cast(c("status"), "int", "status").alias("status"),
-        strict_cast(c("ts"), "bigint", "ts").alias("ts"),
+        cast_field(raw_events, "status", "int", "status").alias("status"),
+        cast_field(raw_events, "ts", "bigint", "ts").alias("ts"),
         c("userAgent").alias("useragent"),
         text_to_int(c("userId").cast("string"), "userid").alias("userid"),
     )
@@ -45,13 +45,13 @@ def staging_songs(raw_songs: DataFrame) -> DataFrame:
     """Raw song records in the hourly staging form."""
     c = F.col
     return raw_songs.select(
-        strict_cast(c("num_songs"), "int", "num_songs").alias("num_songs"),
+        cast_field(raw_songs, "num_songs", "int", "num_songs").alias("num_songs"),
         c("artist_id"), c("artist_name"),
         truncate_to_whole(c("artist_latitude"), "artist_latitude").alias("artist_latitude"),
         truncate_to_whole(c("artist_longitude"), "artist_longitude").alias("artist_longitude"),
         c("artist_location"), c("song_id"), c("title"),
         truncate_to_whole(c("duration"), "duration").alias("duration"),
-        strict_cast(c("year"), "int", "year").alias("year"),
+        cast_field(raw_songs, "year", "int", "year").alias("year"),
     )
 
 

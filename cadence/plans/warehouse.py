@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence import schemas
-from cadence.functions.casts import strict_cast
+from cadence.functions.casts import cast_field, conform
 from cadence.functions.keys import identity_key
 from cadence.functions.time import calendar_parts, epoch_ms_to_timestamp
 from cadence.operators.filters import filter_song_plays
@@ -26,29 +26,31 @@ def staging_events(raw_events: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     names, text unchanged, and a failure on any value that does not fit its type.
     Columns named in ``keep`` (such as the source file) are carried along at the end."""
     c = F.col
+
+    def typed(name: str, dtype: str, label: str):
+        return cast_field(raw_events, name, dtype, label).alias(label)
+
     return raw_events.select(
         c("artist"), c("auth"),
         c("firstName").alias("first_name"), c("gender"),
-        strict_cast(c("itemInSession"), "int", "item_in_session").alias("item_in_session"),
+        typed("itemInSession", "int", "item_in_session"),
         c("lastName").alias("last_name"),
-        strict_cast(c("length"), "double", "length").alias("length"),
+        typed("length", "double", "length"),
         c("level"), c("location"), c("method"), c("page"),
-        strict_cast(c("registration"), "bigint", "registration").alias("registration"),
-        strict_cast(c("sessionId"), "int", "session_id").alias("session_id"),
+        typed("registration", "bigint", "registration"),
+        typed("sessionId", "int", "session_id"),
         c("song"),
-        strict_cast(c("status"), "int", "status").alias("status"),
-        strict_cast(c("ts"), "bigint", "ts").alias("ts"),
+        typed("status", "int", "status"),
+        typed("ts", "bigint", "ts"),
         c("userAgent").alias("user_agent"),
-        c("userId").cast("string").alias("user_id"),
+        typed("userId", "string", "user_id"),
         *[c(k) for k in keep],
     )
 
 
 def staging_songs(raw_songs: DataFrame) -> DataFrame:
     """Raw song records in the warehouse staging form (all ten columns, typed)."""
-    return raw_songs.select(*[
-        strict_cast(F.col(f.name), f.dataType, f.name).alias(f.name)
-        for f in schemas.STAGING_SONGS.fields])
+    return conform(raw_songs, schemas.STAGING_SONGS, "staging_songs")
 
 
 def songplays(events: DataFrame, songs: DataFrame) -> DataFrame:

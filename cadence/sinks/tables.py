@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cadence.functions.casts import strict_cast
+from cadence.functions.casts import cast_field
 from cadence.schemas import ddl
 
 LOAD_MODES = ("append", "insert-delete")
@@ -59,18 +59,20 @@ def create_table_as(spark: SparkSession, name: str, df: DataFrame, fmt: str = "p
 def align_to_table(spark: SparkSession, df: DataFrame, table: str,
                    columns: list[str] | None = None) -> DataFrame:
     """Arrange ``df`` as the rows of ``table``: by position, or into the named ``columns``
-    (others NULL), with each value strictly cast to its column's type."""
+    (others NULL), with each value strictly cast to its column's type (columns that
+    already have the type pass through untouched)."""
     target = spark.table(table).schema
     if columns is None:
         if len(df.columns) != len(target.fields):
             raise ValueError(f"{table} has {len(target.fields)} columns, the query {len(df.columns)}")
-        source = dict(zip([f.name for f in target.fields], [F.col(f"`{c}`") for c in df.columns]))
+        source = dict(zip([f.name for f in target.fields], df.columns))
     else:
         if len(columns) != len(df.columns):
             raise ValueError("column list and query differ in length")
-        source = dict(zip(columns, [F.col(f"`{c}`") for c in df.columns]))
+        source = dict(zip(columns, df.columns))
     return df.select(*[
-        strict_cast(source.get(f.name, F.lit(None)), f.dataType, f"{table}.{f.name}").alias(f.name)
+        (cast_field(df, source[f.name], f.dataType, f"{table}.{f.name}") if f.name in source
+         else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in target.fields])
 
 
