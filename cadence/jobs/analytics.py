@@ -33,6 +33,10 @@ def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return bikeshare.station_flow_rank(trips, stations)
 
 
+def station_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bikeshare.station_hourly_balance(table(spark, data_dir, "bike_trips"))
+
+
 def artist_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.artist_name_conflicts(table(spark, data_dir, "song_catalog"))
 
@@ -118,3 +122,11 @@ CUSTOMER_EMAIL_DUPLICATES_SQL = """
 SELECT email, COUNT(DISTINCT serialNumber) AS serial_count, COUNT(*) AS row_count
 FROM customer_landing GROUP BY email HAVING COUNT(DISTINCT serialNumber) >= 2
 """
+
+STATION_HOURLY_BALANCE_SQL = """
+SELECT station_id, hour_start, SUM(d) AS departures, SUM(a) AS arrivals, SUM(a) - SUM(d) AS net_flow
+FROM (SELECT from_station_id AS station_id, date_trunc('hour', start_time) AS hour_start, 1 AS d, 0 AS a FROM bike_trips
+      UNION ALL
+      SELECT to_station_id, date_trunc('hour', end_time), 0, 1 FROM bike_trips)
+GROUP BY station_id, hour_start
+"""

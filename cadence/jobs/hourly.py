@@ -83,9 +83,17 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.run_quality_tests(spark, database, fail_fast=False)
 
 
+def _star_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The five hourly star tables as lazily computed frames (one load's contents)."""
+    events, songs = _staged(spark, data_dir)
+    fact = hourly.songplays(events, songs)
+    return {"songplays": fact, "users": hourly.users(events), "songs": hourly.songs(songs),
+            "artists": hourly.artists(songs), "time": hourly.time(fact)}
+
+
 def null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of songplays.sessionid and users.level; fails when any is above 0."""
-    _, star = _loaded_star(spark, data_dir)
+    star = _star_frames(spark, data_dir)
     return check_no_nulls(star, {"songplays": ["sessionid"], "users": ["level"]})
 
 
@@ -97,8 +105,7 @@ def row_count_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the hourly star's declared constraints; reports without failing."""
-    _, star = _loaded_star(spark, data_dir)
-    return constraint_violations(star, pipelines.HOURLY_CONSTRAINTS)
+    return constraint_violations(_star_frames(spark, data_dir), pipelines.HOURLY_CONSTRAINTS)
 
 
 # Hourly star in SQL over the raw tables.  Truncation toward zero is trunc(); DuckDB's

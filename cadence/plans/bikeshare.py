@@ -113,3 +113,21 @@ def station_flow_rank(trips: DataFrame, stations: DataFrame, damping: float = 0.
         if step["change"] is not None and step["change"] < tolerance:
             break
     return ranks.select(F.col("id").alias("station_id"), F.col("r").alias("rank"))
+
+
+def station_hourly_balance(trips: DataFrame) -> DataFrame:
+    """Per station and clock hour: departures (by start time), arrivals (by end time) and
+    the net flow, arrivals minus departures, for planning bike rebalancing.
+
+    Departures and arrivals are stacked as signed rows and summed in one aggregate, a
+    single shuffle with map-side partial sums and no join.
+    """
+    departures = trips.select(F.col("from_station_id").alias("station_id"),
+                              F.date_trunc("hour", _ts("start_time")).alias("hour_start"),
+                              F.lit(1).alias("d"), F.lit(0).alias("a"))
+    arrivals = trips.select(F.col("to_station_id").alias("station_id"),
+                            F.date_trunc("hour", _ts("end_time")).alias("hour_start"),
+                            F.lit(0).alias("d"), F.lit(1).alias("a"))
+    per_hour = departures.unionByName(arrivals).groupBy("station_id", "hour_start").agg(
+        F.sum("d").cast("bigint").alias("departures"), F.sum("a").cast("bigint").alias("arrivals"))
+    return per_hour.withColumn("net_flow", F.col("arrivals") - F.col("departures"))

@@ -134,3 +134,25 @@ def consent_early_readings(trusted: DataFrame, readings: DataFrame) -> DataFrame
         F.count_if(F.col("timeStamp") < F.col("consent_date")).alias("early_readings"),
         F.count(F.lit(1)).alias("total_readings"))
     return per_email.where(F.col("early_readings") > 0)
+
+
+def sensor_coverage(trusted: DataFrame, readings: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per consenting customer email: accelerometer readings, step-trainer readings of the
+    customer's devices, and how many of those step readings have an accelerometer reading
+    of the same customer at the same instant (the usable training pairs).
+
+    Readings are first reduced to per-key counts (partial aggregates); the per-instant
+    match is a semi join against the distinct (user, time) pairs of the readings.
+    """
+    devices = trusted.select("email", "serialNumber").distinct()
+    accel_counts = count_by_key(readings.select(F.col("user").alias("email")), ["email"], "accelerometer_readings")
+    step_rows = steps.select("serialNumber", "sensorReadingTime").join(devices, "serialNumber")
+    instants = readings.select(F.col("user").alias("email"), F.col("timeStamp").alias("sensorReadingTime")).distinct()
+    matched = step_rows.join(instants, ["email", "sensorReadingTime"], "left_semi")
+    step_counts = count_by_key(step_rows.select("email"), ["email"], "step_readings")
+    matched_counts = count_by_key(matched.select("email"), ["email"], "matched_step_readings")
+    emails = trusted.select("email").distinct()
+    return (emails.join(accel_counts, "email", "left").join(step_counts, "email", "left")
+            .join(matched_counts, "email", "left")
+            .select("email", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
+                               ("accelerometer_readings", "step_readings", "matched_step_readings")]))

@@ -17,6 +17,7 @@ CASES = [
     (jobs.late_log_rows, jobs.LATE_LOG_ROWS_SQL),
     (jobs.duplicate_log_rows, jobs.DUPLICATE_LOG_ROWS_SQL),
     (jobs.customer_email_duplicates, jobs.CUSTOMER_EMAIL_DUPLICATES_SQL),
+    (jobs.station_hourly_balance, jobs.STATION_HOURLY_BALANCE_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     (jobs.machine_learning_curated_zone, jobs.MACHINE_LEARNING_CURATED_SQL),
     (jobs.machine_learning_curated_semi, jobs.MACHINE_LEARNING_CURATED_SEMI_SQL),
     (jobs.consent_early_readings, jobs.CONSENT_EARLY_READINGS_SQL),
+    (jobs.sensor_coverage, jobs.SENSOR_COVERAGE_SQL),
 ]
 
 
