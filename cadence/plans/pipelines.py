@@ -120,7 +120,7 @@ def hourly_load(spark: SparkSession, raw_events: DataFrame, raw_songs: DataFrame
     return row_counts(spark, database, list(HOURLY_TABLES))
 
 
-def reference_quality_tests(database: str) -> list[Expectation]:
+def original_quality_tests(database: str) -> list[Expectation]:
     """The pipeline's four original tests, with their original expectations: no NULL
     session ids, no NULL levels, and zero rows in artists and in songs (so any
     successful load fails the last two)."""
@@ -134,4 +134,4 @@ def reference_quality_tests(database: str) -> list[Expectation]:
 
 
 def run_quality_tests(spark: SparkSession, database: str, fail_fast: bool = True) -> DataFrame:
-    return check_expectations(spark, reference_quality_tests(database), fail_fast=fail_fast)
+    return check_expectations(spark, original_quality_tests(database), fail_fast=fail_fast)
