@@ -19,10 +19,10 @@ from cadence.plans.bikeshare import station_traffic
 from cadence.session import configure
 from cadence.sinks.files import sink_csv_quoted, sink_json
 from cadence.sinks.tables import (
-    create_database, create_table, drop_table, insert_select, stage_replace,
+    create_database, create_table, drop_table, insert_select,
 )
 from cadence.sources.files import (
-    scan_csv_directory, scan_csv_month, scan_csv_typed, scan_json_auto, scan_json_backfill, scan_json_strict,
+    scan_csv_directory, scan_csv_month, scan_csv_typed, scan_json_auto, scan_json_backfill,
 )
 
 # Lake zone folders, as (entity, zone).
@@ -232,12 +232,3 @@ def register_strict_json_table(spark: SparkSession, database: str, name: str, lo
               FROM text.`{location}` WHERE trim(value) <> '')""")
     return spark.table(f"`{database}`.`{name}`")
 
-
-def read_strict_json(spark: SparkSession, location: str, schema=schemas.ACCELEROMETER_LANDING_TABLE) -> DataFrame:
-    """The same case-insensitive, fail-on-malformed read as a DataFrame."""
-    return scan_json_strict(spark, location, schema)
-
-
-def stage_replace_from_files(spark: SparkSession, table: str, path: str, schema) -> None:
-    """Empty a staging table and load JSON files into it."""
-    stage_replace(spark, table, scan_json_auto(spark, path, schema))

@@ -31,7 +31,6 @@ CUSTOMER_COLUMNS = [
 ]
 ACCELEROMETER_COLUMNS = ["user", "timeStamp", "x", "y", "z"]
 STEP_COLUMNS = ["sensorReadingTime", "serialNumber", "distanceFromObject"]
-PAIR_COLUMNS = STEP_COLUMNS + ["user", "x", "y", "z"]
 
 
 def _require(df: DataFrame, columns: list[str], what: str) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.casts import blank_to_null, text_to_epoch_long, text_to_float, text_to_int
 from cadence.operators.filters import filter_nonempty
+from cadence.operators.ordering import ordered_key_slice
 from cadence.schemas import CONSOLIDATED_COLUMNS
 
 
@@ -151,10 +152,10 @@ def lookup_session_playlist(table: DataFrame, user_id: int = 5001, session_id: i
                    .orderBy(F.col("count").desc(), F.col("session_id").asc()).limit(1)
                    .select(F.col("session_id").alias("_s")))
         mine = mine.join(busiest, mine["session_id"] == busiest["_s"], "left_semi")
-    else:
-        mine = mine.where(F.col("session_id") == F.lit(session_id))
-    return (mine.orderBy("item_in_session")
-            .select("item_in_session", "artist", "song_title", "user_first_name", "user_last_name"))
+        return (mine.orderBy("item_in_session")
+                .select("item_in_session", "artist", "song_title", "user_first_name", "user_last_name"))
+    return ordered_key_slice(table, {"user_id": user_id, "session_id": session_id}, ["item_in_session"],
+                             ["item_in_session", "artist", "song_title", "user_first_name", "user_last_name"])
 
 
 def lookup_song_listeners(table: DataFrame, song_title: str | None = None) -> DataFrame:
@@ -165,7 +166,7 @@ def lookup_song_listeners(table: DataFrame, song_title: str | None = None) -> Da
                .orderBy(F.col("count").desc(), F.col("song_title").asc()).limit(1)
                .select(F.col("song_title").alias("_t")))
         rows = table.join(top, table["song_title"] == top["_t"], "left_semi")
-    else:
-        rows = table.where(F.col("song_title") == F.lit(song_title))
-    return rows.orderBy("user_id").select("user_id", "user_first_name", "user_last_name")
+        return rows.orderBy("user_id").select("user_id", "user_first_name", "user_last_name")
+    return ordered_key_slice(table, {"song_title": song_title}, ["user_id"],
+                             ["user_id", "user_first_name", "user_last_name"])
 

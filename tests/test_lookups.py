@@ -46,3 +46,23 @@ def test_upsert_replaces_and_adds(spark):
     from pyspark.sql import functions as F
     merged = upsert_by_key(existing, incoming, ["k", "u"], [F.col("v").desc()])
     assert sorted(tuple(r) for r in merged.collect()) == [("a", 1, "z"), ("b", 2, "keep"), ("c", 3, "new")]
+
+
+def test_explicit_keys_give_the_default_lookups(spark, tiny_dir):
+    from cadence.plans import lookups
+    table = jobs.user_session_table(spark, tiny_dir)
+    user = table.groupBy("user_id").count().orderBy("count", "user_id", ascending=[False, True]).first().user_id
+    busiest = (table.where(f"user_id = {user}").groupBy("session_id").count()
+               .orderBy("count", "session_id", ascending=[False, True]).first().session_id)
+    default = [tuple(r) for r in lookups.lookup_session_playlist(table, user).collect()]
+    explicit = [tuple(r) for r in lookups.lookup_session_playlist(table, user, busiest).collect()]
+    assert default == explicit and [r[0] for r in explicit] == sorted(r[0] for r in explicit)
+    songs = jobs.song_user_table(spark, tiny_dir)
+    listeners = lookups.lookup_song_listeners(songs)
+    title = songs.groupBy("song_title").count().orderBy("count", "song_title", ascending=[False, True]).first()[0]
+    assert [tuple(r) for r in lookups.lookup_song_listeners(songs, title).collect()] == \
+        [tuple(r) for r in listeners.collect()]
+    item = jobs.session_item_table(spark, tiny_dir)
+    first = item.orderBy("session_id", "item_in_session").first()
+    assert lookups.lookup_session_item(item, first.session_id, first.item_in_session).count() == 1
+    assert lookups.lookup_session_item(item, -1, 0).count() == 0
