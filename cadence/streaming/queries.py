@@ -272,10 +272,15 @@ def _sessionize(gap_ms: int):
         if state.hasTimedOut:
             periods = stored
         else:
+            # Two events in the same gap-wide time bucket are always less than a gap apart,
+            # so each Arrow chunk is first reduced to one summary per bucket; memory grows
+            # with the buckets of a user's activity, not with the number of events.
             new = []
             for pdf in batches:
-                for ts, is_play in zip(pdf["ts"].tolist(), pdf["is_play"].tolist()):
-                    new.append([int(ts), int(ts), 1, int(bool(is_play))])
+                buckets = pdf.assign(bucket=pdf["ts"] // gap_ms, play=pdf["is_play"].astype("int64")).groupby("bucket")
+                summary = buckets.agg(start=("ts", "min"), end=("ts", "max"), events=("ts", "size"),
+                                      plays=("play", "sum"))
+                new.extend([int(v) for v in row] for row in summary.itertuples(index=False))
             periods = _merge_periods(stored + new, gap_ms)
         watermark = state.getCurrentWatermarkMs()
         closed = [p for p in periods if watermark > 0 and p[1] + gap_ms <= watermark]
