@@ -17,55 +17,68 @@ def station_traffic_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose trips show more than one station name."""
     return bikeshare.station_name_changes(table(spark, data_dir, "bike_trips"))
 
 
 def trip_duration_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose recorded duration differs from end minus start."""
     return bikeshare.trip_duration_mismatch(table(spark, data_dir, "bike_trips"))
 
 
 def trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile trip duration per departure station."""
     return bikeshare.trip_duration_quantiles(table(spark, data_dir, "bike_trips"))
 
 
 def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stationary flow rank of every station over the trip graph."""
     trips, stations = tables(spark, data_dir, "bike_trips", "bike_stations")
     return bikeshare.station_flow_rank(trips, stations)
 
 
 def station_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and net flow per station and clock hour."""
     return bikeshare.station_hourly_balance(table(spark, data_dir, "bike_trips"))
 
 
 def artist_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue artist ids that carry more than one artist name."""
     return audits.artist_name_conflicts(table(spark, data_dir, "song_catalog"))
 
 
 def late_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per daily log file: rows, rows dated before the file, and the largest delay in days."""
     return audits.late_log_rows(table(spark, data_dir, "log_events"))
 
 
 def duplicate_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log events delivered more than once, with copy and file counts."""
     return audits.duplicate_log_rows(table(spark, data_dir, "log_events"))
 
 
 def customer_email_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer emails registered with more than one device serial number."""
     return audits.customer_email_duplicates(table(spark, data_dir, "customer_landing"))
 
 
 def approx_distinct_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct listeners per song title."""
     return approx.distinct_listeners(table(spark, data_dir, "log_events"))
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per UTC day over all events with a user id."""
     return approx.daily_active_users(table(spark, data_dir, "log_events"))
 
 
 def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of songs played per session."""
     return approx.session_length_quantiles(table(spark, data_dir, "log_events"))
 
 
 def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavily played (song, artist) pairs with estimated play counts."""
     return approx.heavy_songs(table(spark, data_dir, "log_events"))
 
 

@@ -25,11 +25,13 @@ def _stage_table(spark: SparkSession, df: DataFrame, name: str, schema) -> DataF
 
 
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every log row into a fresh hourly staging table and return the table."""
     events, _ = _staged(spark, data_dir)
     return _stage_table(spark, events, "staging_events", schemas.HOURLY_STAGING_EVENTS)
 
 
 def stage_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every catalogue row into a fresh hourly song staging table and return it."""
     _, songs = _staged(spark, data_dir)
     return _stage_table(spark, songs, "staging_songs", schemas.HOURLY_STAGING_SONGS)
 
@@ -45,16 +47,19 @@ def songplays_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the hourly user dimension (song plays only) and return it."""
     events, _ = _staged(spark, data_dir)
     return materialize(spark, hourly.users(events), "users")
 
 
 def songs_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the hourly song dimension (whole-second durations) and return it."""
     _, songs = _staged(spark, data_dir)
     return materialize(spark, hourly.songs(songs), "songs")
 
 
 def artists_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the hourly artist dimension (whole-degree coordinates) and return it."""
     _, songs = _staged(spark, data_dir)
     return materialize(spark, hourly.artists(songs), "artists")
 

@@ -36,18 +36,22 @@ def store_keyed(spark: SparkSession, df: DataFrame, name: str, folder: str | Non
 
 
 def event_text_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-text event CSV rows with typed ids, lengths and epoch values."""
     return lookups.event_text_cast(_raw(spark, data_dir))
 
 
 def session_item_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the (session, item) lookup table clustered by session and return it."""
     return store_keyed(spark, lookups.session_item_table(_raw(spark, data_dir)), "artist_songs")
 
 
 def user_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ((user, session), item) lookup table clustered by user and session."""
     return store_keyed(spark, lookups.user_session_table(_raw(spark, data_dir)), "artist_songs_users")
 
 
 def song_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the (song title, user) lookup table clustered by title and return it."""
     return store_keyed(spark, lookups.song_user_table(_raw(spark, data_dir)), "user_songs")
 
 
@@ -57,14 +61,17 @@ def clustered_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_session_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The song at the first position of the smallest session."""
     return lookups.lookup_session_item(session_item_table(spark, data_dir))
 
 
 def lookup_session_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest session of user 5001, in play order."""
     return lookups.lookup_session_playlist(user_session_table(spark, data_dir))
 
 
 def lookup_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listener of the title with the most listeners."""
     return lookups.lookup_song_listeners(song_user_table(spark, data_dir))
 
 

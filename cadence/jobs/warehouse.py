@@ -48,21 +48,25 @@ def songplays_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the warehouse user dimension (all events) and return it."""
     events, _ = _star(spark, data_dir)
     return materialize(spark, warehouse.users(events), "users")
 
 
 def songs_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the warehouse song dimension and return it."""
     _, songs = _star(spark, data_dir)
     return materialize(spark, warehouse.songs(songs), "songs")
 
 
 def artists_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the warehouse artist dimension and return it."""
     _, songs = _star(spark, data_dir)
     return materialize(spark, warehouse.artists(songs), "artists")
 
 
 def time_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the warehouse time dimension (every distinct event second) and return it."""
     events, _ = _star(spark, data_dir)
     return materialize(spark, warehouse.time(events), "time")
 
@@ -75,42 +79,50 @@ def top_songs_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_artists_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most played artist names."""
     events, songs = _star(spark, data_dir)
     return reports.top_artists(warehouse.songplays(events, songs), warehouse.artists(songs))
 
 
 def users_by_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per subscription level."""
     events, _ = _star(spark, data_dir)
     return reports.users_by_level(warehouse.users(events))
 
 
 def avg_duration_by_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean duration of matched played songs per calendar month, years pooled."""
     events, songs = _star(spark, data_dir)
     return reports.avg_duration_by_month(warehouse.songplays(events, songs), warehouse.songs(songs),
                                          warehouse.time(events))
 
 
 def plays_by_weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows per weekday (Sunday 0), unmatched plays included."""
     events, songs = _star(spark, data_dir)
     return reports.plays_by_weekday(warehouse.songplays(events, songs), warehouse.time(events))
 
 
 def plays_by_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows per UTC hour of day."""
     events, songs = _star(spark, data_dir)
     return reports.plays_by_hour(warehouse.songplays(events, songs))
 
 
 def daily_active_users_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listeners and plays per UTC day."""
     (log_events,) = tables(spark, data_dir, "log_events")
     return reports.daily_active_users(log_events)
 
 
 def level_change_users_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with plays at both the free and the paid level."""
     (log_events,) = tables(spark, data_dir, "log_events")
     return reports.level_change_users(log_events)
 
 
 def unmatched_plays_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Played (song, artist) pairs that no catalogue record matches, with play counts."""
     log_events, song_catalog = tables(spark, data_dir, "log_events", "song_catalog")
     return reports.unmatched_plays(log_events, song_catalog)
 
