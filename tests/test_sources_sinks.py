@@ -6,6 +6,7 @@ import tempfile
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadence import schemas
 from cadence.jobs import files as file_jobs
@@ -141,3 +142,43 @@ def test_calendar_helpers(spark):
     row = df.select(epoch_ms_to_timestamp("ts").alias("t")).select(
         "t", *[v.alias(k) for k, v in calendar_parts("t").items()]).first()
     assert (row.week, row.year, row.weekday, row.t.microsecond) == (1, 2025, 1, 0)
+
+
+def test_external_table_over_existing_json(spark):
+    from cadence.sinks.tables import create_external_table
+    folder = _write_lines(tempfile.mkdtemp(prefix="run-"), "c.json", [
+        '{"email": "a@example.com", "serialNumber": "s1", "registrationDate": 5}',
+        '{"email": "b@example.com", "serialNumber": "s2"}'])
+    create_database(spark, "cadence_test_external")
+    schema = schemas._schema(("email", schemas.S), ("serialNumber", schemas.S), ("registrationDate", schemas.L))
+    create_external_table(spark, "cadence_test_external.customers", schema, folder)
+    rows = sorted(tuple(r) for r in spark.table("cadence_test_external.customers").collect())
+    assert rows == [("a@example.com", "s1", 5), ("b@example.com", "s2", None)]
+
+
+def test_bucketed_clustered_table_keeps_keys_in_one_bucket(spark):
+    from cadence.sinks.tables import write_clustered_table
+    folder = tempfile.mkdtemp(prefix="run-")
+    create_database(spark, "cadence_test_buckets", folder + "/db")
+    df = spark.createDataFrame([(s, i, f"t{s}-{i}") for s in range(20) for i in range(5)],
+                               "session_id int, item_in_session int, title string")
+    stored = write_clustered_table(spark, df, "cadence_test_buckets.items", ["session_id"], ["item_in_session"], 4)
+    assert stored.count() == 100
+    bucket = F.regexp_extract(F.input_file_name(), r"_(\d{5})(\.c\d+)?\.", 1)
+    per_session = (stored.select("session_id", bucket.alias("b")).distinct()
+                   .groupBy("session_id").count().collect())
+    assert len(per_session) == 20 and all(r["count"] == 1 for r in per_session)
+    assert stored.select(bucket.alias("b")).where("b != ''").distinct().count() > 1
+
+
+def test_cast_text_columns_types_blanks_and_scientific_text(spark):
+    from cadence.functions.casts import cast_text_columns
+    df = spark.createDataFrame([("1.75948E+12", "246.56954", "", "x"), ("12", "", "3", "")],
+                               "ts string, length string, n string, s string")
+    schema = schemas._schema(("ts", schemas.L), ("length", schemas.F), ("n", schemas.I), ("s", schemas.S))
+    rows = [tuple(r) for r in cast_text_columns(df, schema).collect()]
+    assert rows[0][0] == 1759480000000 and rows[0][1] == pytest.approx(246.56954, rel=1e-6)
+    assert rows[0][2] is None and rows[1] == (12, None, 3, "")
+    bad = spark.createDataFrame([("12x",)], "n string")
+    with pytest.raises(Exception, match="cannot load"):
+        cast_text_columns(bad, schemas._schema(("n", schemas.I))).collect()
