@@ -209,7 +209,8 @@ def log_backfill_range(spark: SparkSession, log_root: str, start: date, end: dat
 
 
 def register_strict_json_table(spark: SparkSession, database: str, name: str, location: str,
-                               schema=schemas.ACCELEROMETER_LANDING_TABLE) -> DataFrame:
+                               schema=schemas.ACCELEROMETER_LANDING_TABLE,
+                               database_location: str | None = None) -> DataFrame:
     """Register ``database.name`` over existing JSON-lines files so that declared columns
     match keys regardless of case and a malformed line fails the read.
 
@@ -217,7 +218,7 @@ def register_strict_json_table(spark: SparkSession, database: str, name: str, lo
     case-folding parse of the files (see ``scan_json_strict``).
     """
     configure(spark)
-    create_database(spark, database)
+    create_database(spark, database, database_location)
     cols = []
     for f in schema.fields:
         t = f.dataType.simpleString()
