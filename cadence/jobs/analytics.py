@@ -1,11 +1,11 @@
-"""Bike-share, audit and estimate jobs over a folder of Parquet tables."""
+"""Bike-share, audit, subscription and estimate jobs over a folder of Parquet tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.jobs.common import scratch_database, table, tables
-from cadence.plans import approx, audits, bikeshare
+from cadence.plans import approx, audits, bikeshare, subscriptions
 from cadence.sinks.tables import create_table_as
 
 
@@ -62,6 +62,11 @@ def customer_email_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.customer_email_duplicates(table(spark, data_dir, "customer_landing"))
 
 
+def user_level_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's uninterrupted periods at one subscription level, in time order."""
+    return subscriptions.user_level_timeline(table(spark, data_dir, "log_events"))
+
+
 def approx_distinct_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct listeners per song title."""
     return approx.distinct_listeners(table(spark, data_dir, "log_events"))
@@ -143,3 +148,15 @@ FROM (SELECT from_station_id AS station_id, date_trunc('hour', start_time) AS ho
       SELECT to_station_id, date_trunc('hour', end_time), 0, 1 FROM bike_trips)
 GROUP BY station_id, hour_start
 """
+
+USER_LEVEL_TIMELINE_SQL = """
+WITH e AS (SELECT userId AS user_id, level, ts FROM log_events
+           WHERE userId IS NOT NULL AND userId <> '' AND level IS NOT NULL),
+s AS (SELECT *, CASE WHEN level IS NOT DISTINCT FROM lag(level) OVER (PARTITION BY user_id ORDER BY ts, level)
+                     THEN 0 ELSE 1 END AS starts FROM e),
+r AS (SELECT *, SUM(starts) OVER (PARTITION BY user_id ORDER BY ts, level
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_number FROM s)
+SELECT user_id, CAST(run_number AS BIGINT) AS run_number, level, MIN(ts) AS first_ts, MAX(ts) AS last_ts,
+       COUNT(*) AS events
+FROM r GROUP BY user_id, run_number, level
+"""

@@ -1,4 +1,4 @@
-"""Bike-share, audit and estimate jobs: exact ones against SQL, estimates against exact
+"""Bike-share, audit, subscription and estimate jobs: exact ones against SQL, estimates against exact
 counts within their stated error, the flow rank against a dense power iteration."""
 
 from __future__ import annotations
@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from cadence.jobs import analytics as jobs
+from cadence.plans.subscriptions import BUCKET_MS, user_level_timeline
 from conftest import assert_same_rows, duck
 
 CASES = [
@@ -18,6 +19,7 @@ CASES = [
     (jobs.duplicate_log_rows, jobs.DUPLICATE_LOG_ROWS_SQL),
     (jobs.customer_email_duplicates, jobs.CUSTOMER_EMAIL_DUPLICATES_SQL),
     (jobs.station_hourly_balance, jobs.STATION_HOURLY_BALANCE_SQL),
+    (jobs.user_level_timeline, jobs.USER_LEVEL_TIMELINE_SQL),
 ]
 
 
@@ -114,3 +116,30 @@ def test_flow_rank_matches_dense_power_iteration(spark, tiny_dir):
     for i in ids:
         assert abs(got[i] - r[pos[i]]) <= 1e-4 * r[pos[i]]
     assert abs(sum(got.values()) - 1.0) < 1e-6
+
+
+def test_level_timeline_on_built_rows(spark):
+    hour = BUCKET_MS
+    rows = [
+        # user 1: free across an hour boundary, paid, free again inside one hour
+        ("1", "free", 10), ("1", "free", hour + 5), ("1", "paid", hour + 6), ("1", "paid", 3 * hour),
+        ("1", "free", 3 * hour + 1), ("1", "free", 3 * hour + 1),
+        # user 2: two levels at the same instant order as free then paid; a repeated row
+        ("2", "paid", 7), ("2", "free", 7), ("2", "paid", 8), ("2", "paid", 8),
+        # left out: logged-out visitor, missing user, missing level
+        ("", "free", 1), (None, "paid", 2), ("3", None, 4),
+        # user 4: a single event
+        ("4", "paid", 2 * hour),
+    ]
+    df = spark.createDataFrame(rows, "userId string, level string, ts bigint")
+    got = sorted(tuple(r) for r in user_level_timeline(df).select(
+        "user_id", "run_number", "level", "first_ts", "last_ts", "events").collect())
+    assert got == [
+        ("1", 1, "free", 10, hour + 5, 2),
+        ("1", 2, "paid", hour + 6, 3 * hour, 2),
+        ("1", 3, "free", 3 * hour + 1, 3 * hour + 1, 2),
+        ("2", 1, "free", 7, 7, 1),
+        ("2", 2, "paid", 7, 8, 3),
+        ("4", 1, "paid", 2 * hour, 2 * hour, 1),
+    ]
+
