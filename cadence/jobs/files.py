@@ -95,11 +95,12 @@ def run_lake_curation(spark: SparkSession, root: str) -> DataFrame:
     sink_json(lake.machine_learning_curated(step_trusted, accel_trusted),
               zone_path(root, "machine_learning_curated"), mode="overwrite")
 
+    # Each zone was just written by this run as JSON lines (one record per line, newlines
+    # inside strings escaped), so counting its lines counts its records without parsing them.
     counts = []
-    for dataset, schema in (("customer_trusted", schemas.CUSTOMER), ("accelerometer_trusted", schemas.ACCELEROMETER),
-                            ("customers_curated", schemas.CUSTOMER), ("step_trainer_trusted", schemas.STEP_TRAINER),
-                            ("machine_learning_curated", schemas.MACHINE_LEARNING)):
-        zone = spark.read.schema(schema).json(zone_path(root, dataset))
+    for dataset in ("customer_trusted", "accelerometer_trusted", "customers_curated", "step_trainer_trusted",
+                    "machine_learning_curated"):
+        zone = spark.read.text(zone_path(root, dataset))
         counts.append(zone.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(dataset).alias("dataset"),
                                                                             "row_count"))
     out = counts[0]
