@@ -5,7 +5,8 @@
     python -m cadence machine_learning_curated_zone /data/tables --out /data/out/pairs
 
 Jobs are the functions of ``cadence.jobs`` that take ``(spark, data_dir)``.  Results are
-shown, or written as Parquet to ``--out``.
+shown, or written as Parquet to ``--out``; an existing ``--out`` folder is an error unless
+``--overwrite`` asks to replace it.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", nargs="?", help="folder of <table>.parquet inputs")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing it")
+    parser.add_argument("--overwrite", action="store_true", help="replace an existing --out folder")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -48,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session("cadence-" + args.job, master=args.master)
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadence import schemas
+from cadence.__main__ import main as command_line
 from cadence.jobs import files as file_jobs
 from cadence.operators.filters import filter_callable
 from cadence.sinks.files import sink_csv_quoted, sink_json
@@ -182,3 +183,14 @@ def test_cast_text_columns_types_blanks_and_scientific_text(spark):
     bad = spark.createDataFrame([("12x",)], "n string")
     with pytest.raises(Exception, match="cannot load"):
         cast_text_columns(bad, schemas._schema(("n", schemas.I))).collect()
+
+
+def test_command_line_keeps_existing_output(spark, tiny_dir):
+    out = f"{tempfile.mkdtemp(prefix='run-')}/changes"
+    command_line(["station_name_changes", tiny_dir, "--out", out])
+    first = spark.read.parquet(out).count()
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        command_line(["station_name_changes", tiny_dir, "--out", out])
+    command_line(["station_name_changes", tiny_dir, "--out", out, "--overwrite"])
+    assert spark.read.parquet(out).count() == first
+
