@@ -6,11 +6,11 @@ same instant are ordered by level so the runs are deterministic.
 
 One user may produce a large share of all events, so a single window over each
 user's events would sort that share in one task.  Runs are therefore found in two
-steps: first inside each (user, clock hour), where a window only ever holds one hour of
-one user's events and a busy user's hours spread over many tasks; then adjacent
-hour-level runs of equal level are merged per user.  The second window holds one row
-per active hour (plus level changes) of a user, which grows with the time span, not
-with the number of events.
+steps: first inside each (user, minute), where a window only ever holds one minute of
+one user's events and a busy user's minutes spread over many tasks; then adjacent
+minute-level runs of equal level are merged per user.  The second window holds one row
+per active minute (plus level changes) of a user, at most about half a million a year,
+which grows with the time span, not with the number of events.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of the time buckets in which runs are first found, in epoch milliseconds (one hour).
-BUCKET_MS = 3_600_000
+# Width of the time buckets in which runs are first found, in epoch milliseconds (one minute).
+BUCKET_MS = 60_000
 
 
 def _run_numbers(df: DataFrame, partition: list[str], order: list[str], name: str) -> DataFrame:

@@ -119,27 +119,27 @@ def test_flow_rank_matches_dense_power_iteration(spark, tiny_dir):
 
 
 def test_level_timeline_on_built_rows(spark):
-    hour = BUCKET_MS
+    width = BUCKET_MS
     rows = [
-        # user 1: free across an hour boundary, paid, free again inside one hour
-        ("1", "free", 10), ("1", "free", hour + 5), ("1", "paid", hour + 6), ("1", "paid", 3 * hour),
-        ("1", "free", 3 * hour + 1), ("1", "free", 3 * hour + 1),
+        # user 1: free across a bucket boundary, paid, free again inside one bucket
+        ("1", "free", 10), ("1", "free", width + 5), ("1", "paid", width + 6), ("1", "paid", 3 * width),
+        ("1", "free", 3 * width + 1), ("1", "free", 3 * width + 1),
         # user 2: two levels at the same instant order as free then paid; a repeated row
         ("2", "paid", 7), ("2", "free", 7), ("2", "paid", 8), ("2", "paid", 8),
         # left out: logged-out visitor, missing user, missing level
         ("", "free", 1), (None, "paid", 2), ("3", None, 4),
         # user 4: a single event
-        ("4", "paid", 2 * hour),
+        ("4", "paid", 2 * width),
     ]
     df = spark.createDataFrame(rows, "userId string, level string, ts bigint")
     got = sorted(tuple(r) for r in user_level_timeline(df).select(
         "user_id", "run_number", "level", "first_ts", "last_ts", "events").collect())
     assert got == [
-        ("1", 1, "free", 10, hour + 5, 2),
-        ("1", 2, "paid", hour + 6, 3 * hour, 2),
-        ("1", 3, "free", 3 * hour + 1, 3 * hour + 1, 2),
+        ("1", 1, "free", 10, width + 5, 2),
+        ("1", 2, "paid", width + 6, 3 * width, 2),
+        ("1", 3, "free", 3 * width + 1, 3 * width + 1, 2),
         ("2", 1, "free", 7, 7, 1),
         ("2", 2, "paid", 7, 8, 3),
-        ("4", 1, "paid", 2 * hour, 2 * hour, 1),
+        ("4", 1, "paid", 2 * width, 2 * width, 1),
     ]
 
