@@ -3,8 +3,12 @@ counts within their stated error, the flow rank against a dense power iteration.
 
 from __future__ import annotations
 
+import duckdb
 import numpy as np
+import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from cadence.jobs import analytics as jobs
 from cadence.plans.subscriptions import BUCKET_MS, user_level_timeline
@@ -143,3 +147,16 @@ def test_level_timeline_on_built_rows(spark):
         ("4", 1, "paid", 2 * width, 2 * width, 1),
     ]
 
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["1", "2", "", None]), st.sampled_from(["free", "paid", None]),
+                          st.sampled_from([0, 1, BUCKET_MS - 1, BUCKET_MS, BUCKET_MS + 1, 3 * BUCKET_MS,
+                                           3 * BUCKET_MS + 7, 10 * BUCKET_MS])),
+                min_size=1, max_size=40))
+def test_level_timeline_matches_sql_on_generated_rows(spark, rows):
+    df = spark.createDataFrame(rows, "userId string, level string, ts bigint")
+    con = duckdb.connect()
+    con.register("generated", pd.DataFrame(rows, columns=["userId", "level", "ts"]).astype({"ts": "int64"}))
+    con.execute("CREATE VIEW log_events AS SELECT * FROM generated")
+    assert_same_rows(user_level_timeline(df), con, jobs.USER_LEVEL_TIMELINE_SQL)
+
