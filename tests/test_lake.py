@@ -41,6 +41,16 @@ def test_expand_copies_keeps_the_bag_and_spreads_hot_rows(spark):
     assert spread > 1
 
 
+@pytest.mark.parametrize("redistribute", [False, True])
+def test_expand_copies_at_chunk_edges(spark, redistribute):
+    weights = {"one": 1, "edge": 1000, "over": 1001, "multiple": 3000, "uneven": 2999, "zero": 0}
+    weighted = spark.createDataFrame(list(weights.items()), "k string, _copies long")
+    out = expand_copies(weighted, chunk_size=1000, redistribute=redistribute)
+    assert out.columns == ["k"]
+    counts = {r.k: r["count"] for r in out.groupBy("k").count().collect()}
+    assert counts == {k: n for k, n in weights.items() if n > 0}
+
+
 def test_distance_model_recovers_a_known_relation(spark):
     from cadence.plans.model import train_distance_model
     import random
