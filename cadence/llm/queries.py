@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import mixing, sharding
+from cadence.llm import language, mixing, sharding
+from cadence.llm.text import fold
 from cadence.session import configure
 
 SHARDS = 24
@@ -32,3 +33,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words to take from every document so that sources weigh 3, 1, 2 in turn in a mix of 150 % of all words."""
     taken = mixing.copies_to_take(_table(spark, data_dir, "documents"))
     return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the four folds of documents that aren't held out."""
+    docs = _table(spark, data_dir, "documents")
+    dictionaries = language.fit_dictionaries(docs.filter(fold(F.col("doc_id")) != 0))
+    found = language.identify_language(docs.select("doc_id", "text"), dictionaries)
+    return found.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), F.col("language.lang").alias("lang_pred"),
+                        F.col("language.margin").alias("score"), F.col("language.rejected").alias("rejected"))
