@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import language, mixing, sharding
+from cadence.llm import decontamination, language, mixing, sharding
 from cadence.llm.text import fold
 from cadence.session import configure
 
@@ -42,3 +42,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = language.identify_language(docs.select("doc_id", "text"), dictionaries)
     return found.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), F.col("language.lang").alias("lang_pred"),
                         F.col("language.margin").alias("score"), F.col("language.rejected").alias("rejected"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words that stand in runs of 13 words shared with a benchmark item."""
+    found = decontamination.benchmark_overlap(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(F.col("key").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        decontamination.is_contaminated().alias("contaminated"))
