@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import decontamination, language, mixing, sharding
+from cadence.llm import decontamination, language, mixing, near_duplicates, sharding
 from cadence.llm.text import fold
 from cadence.session import configure
 
@@ -50,3 +50,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("key").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         decontamination.is_contaminated().alias("contaminated"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it is the one to keep."""
+    groups = near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
