@@ -9,9 +9,10 @@ their similarity.  A node stops branching when it is small; one that stays large
 many near copies of one text do, is cut into blocks.  Nodes are compared exhaustively on short sketches, and
 every link is confirmed on the full sets.
 
-Comparing takes two passes.  The first tries each class's nearest neighbour in its node, which joins most
-groups.  The second tries every pair whose ends are still in different components.  So no pair that can
-change a component is left out, and a group of n near copies costs about n links, not n squared.
+Comparing takes three passes.  The first tries each class's nearest neighbour in its node, which joins most
+groups; the second, for each class left outside, its nearest neighbours in other components.  The third tries
+every pair whose ends are still in different components, and does so inside the tasks, on full sets.  So no pair
+that can change a component is left out, and a group of n near copies costs about n links, not n squared.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.graphs import connected_components
-from cadence.llm.numbering import stored
+from cadence.llm.numbering import small_side, stored
 from cadence.llm.text import NON_SPACE, blocks, mix64, split_words
 
 SHINGLE_WORDS = 5
@@ -111,35 +112,74 @@ def tree_nodes(classes: DataFrame) -> DataFrame:
     return nodes
 
 
-def _similar(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator[pa.RecordBatch]:
-    """Pairs of a member and another class of the cell whose sketches agree; of each member only the nearest, if asked."""
-    least = SKETCH_SHARE * len(_SALTS)
+class _Side:
+    """The classes of one side of a cell."""
 
-    def side(column: pa.ListArray, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def __init__(self, column: pa.ListArray, row: int):
         own = column[row].values
-        ids = own.field("set_id").to_numpy()
-        sketch = np.frombuffer(b"".join(own.field("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
-        return ids, own.field("root").to_numpy(), sketch
+        self.ids, self.roots = own.field("set_id").to_numpy(), own.field("root").to_numpy()
+        self.sketches = np.frombuffer(b"".join(own.field("sketch").to_pylist()), np.uint8).reshape(len(self.ids), -1)
 
+
+def _agreement(members: _Side, others: _Side) -> np.ndarray:
+    """Equal minwise tokens of every member (row) and other (column); 0 if they have one root or too few are equal."""
+    equal = np.zeros((len(members.ids), len(others.ids)), np.uint8)
+    for k in range(len(_SALTS)):
+        equal += members.sketches[:, k, None] == others.sketches[None, :, k]
+    equal[(members.roots[:, None] == others.roots[None, :]) | (equal < SKETCH_SHARE * len(_SALTS))] = 0
+    return equal
+
+
+def _nearest(batches: Iterator[pa.RecordBatch], earlier: bool) -> Iterator[pa.RecordBatch]:
+    """For each of a cell's others the most similar member, if asked only among those of smaller id."""
     for batch in batches:
         pairs = [np.zeros((0, 2), np.int64)]
         for row in range(batch.num_rows):
-            ids, roots, sketches = side(batch.column("members"), row)
-            other_ids, other_roots, others = side(batch.column("others"), row)
-            equal = np.zeros((len(ids), len(other_ids)), np.uint8)
-            for k in range(sketches.shape[1]):
-                equal += sketches[:, k, None] == others[None, :, k]
-            equal[roots[:, None] == other_roots[None, :]] = 0
-            if nearest:
-                equal[ids[:, None] <= other_ids[None, :]] = 0
-                best = equal.argmax(axis=1)
-                good = np.flatnonzero(equal[np.arange(len(ids)), best] >= least)
-                pairs.append(np.stack([ids[good], other_ids[best[good]]], axis=1))
-            else:
-                i, j = np.nonzero(equal >= least)
-                pairs.append(np.stack([ids[i], other_ids[j]], axis=1))
-        found = np.concatenate(pairs)
-        yield pa.record_batch({"a": found.max(axis=1, initial=-1 << 63), "b": found.min(axis=1, initial=(1 << 63) - 1)})
+            members, others = _Side(batch.column("members"), row), _Side(batch.column("others"), row)
+            equal = _agreement(members, others)
+            if earlier:
+                equal[members.ids[:, None] >= others.ids[None, :]] = 0
+            best = equal.argmax(axis=0)
+            found = np.flatnonzero(equal[best, np.arange(len(best))])
+            pairs.append(np.stack([members.ids[best[found]], others.ids[found]], axis=1))
+        yield _pairs(np.concatenate(pairs))
+
+
+def _pairs(found: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"a": found.max(axis=1, initial=-1 << 63), "b": found.min(axis=1, initial=(1 << 63) - 1)})
+
+
+def _involved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members and others of each cell that are similar to any class of the other side."""
+    for batch in batches:
+        found = [np.zeros((0, 4), np.int64)]
+        for row in range(batch.num_rows):
+            members, others = _Side(batch.column("members"), row), _Side(batch.column("others"), row)
+            equal = _agreement(members, others)
+            for side, axis in ((members, 1), (others, 0)):
+                some = np.flatnonzero(equal.any(axis=axis))
+                found.append(np.stack([np.full(len(some), row), side.ids[some], side.roots[some], np.full(len(some), 1 - axis)], axis=1))
+        row, ids, roots, other = np.concatenate(found).T
+        yield pa.record_batch([*[batch.column(k).take(pa.array(row)) for k in ("node", "block", "part")],
+                               pa.array(ids), pa.array(roots), pa.array(other.astype(bool))],
+                              names=["node", "block", "part", "set_id", "root", "other"])
+
+
+def shared_shingles(left: list[np.ndarray], right: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """Sizes of the intersections of every left set with every right one."""
+    values, place, counts = np.unique(np.concatenate([*left, *right]), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(left) + len(right)), [len(s) for s in (*left, *right)])
+    several = counts > 1
+    place, row = (np.cumsum(several) - 1)[place[several[place]]], row[several[place]]
+    order = np.argsort(place, kind="stable")
+    place, row = place[order], row[order]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(several.sum()), columns):
+        part = slice(*np.searchsorted(place, [first, first + columns]))
+        holds = np.zeros((len(left) + len(right), columns), np.float32)
+        holds[row[part], place[part] - first] = 1
+        shared += holds[:len(left)] @ holds[len(left):].T
+    return shared.astype(np.int64)
 
 
 def _cells(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -155,11 +195,11 @@ def nearest_pairs(nodes: DataFrame) -> DataFrame:
     dealt = nodes.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks_of).cast("int")).union(
         first.withColumn("block", F.explode(F.sequence(F.lit(0), blocks_of - 1))))
     cells = _cells(dealt.distinct(), ["node", "block"], "members").filter(F.size("members") > 1)
-    return cells.select("members", F.col("members").alias("others")).mapInArrow(lambda x: _similar(x, True), "a long, b long").distinct()
+    return cells.select("members", F.col("members").alias("others")).mapInArrow(lambda x: _nearest(x, True), "a long, b long").distinct()
 
 
-def crossing_pairs(nodes: DataFrame) -> DataFrame:
-    """Similar pairs of a node whose ends are in different components (``root``).
+def crossing_cells(nodes: DataFrame) -> DataFrame:
+    """Cells of classes to compare because they share a node but not a component (``root``).
 
     Only nodes with several components are compared, and there only the classes outside the component of
     the node's first class with all others.  Both sides come in blocks, so a cell is of bounded size.
@@ -178,8 +218,14 @@ def crossing_pairs(nodes: DataFrame) -> DataFrame:
     others = (outside.join(counts, "node").withColumn("part", F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("parts")).cast("int"))
               .withColumn("block", spread(blocks_of)))
     keys = ["node", "block", "part"]
-    cells = _cells(members, keys, "members").join(_cells(others, keys, "others"), keys)
-    return cells.select("members", "others").mapInArrow(lambda x: _similar(x, False), "a long, b long").distinct()
+    return _cells(members, keys, "members").join(_cells(others, keys, "others"), keys)
+
+
+def _texts_of(wanted: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """One ``text`` for each ``set_id``."""
+    wanted = stored(classes.join(wanted.distinct(), "set_id").select("set_id", "text_id"))
+    texts = docs.select(F.xxhash64("text").alias("text_id"), "text").join(small_side(wanted, 1_000_000), "text_id")
+    return texts.groupBy("set_id").agg(F.first("text").alias("text"))
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -196,16 +242,46 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, similarity:
             yield block.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     pairs = stored(pairs)
-    ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    wanted = stored(classes.join(ends, "set_id").select("set_id", "text_id"))
-    texts = (docs.select(F.xxhash64("text").alias("text_id"), "text").join(wanted, "text_id")
-             .groupBy("set_id").agg(F.first("text").alias("text")))
-    texts = stored(texts)
+    texts = stored(_texts_of(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")), classes, docs))
     joined = (pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
               .join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b"))
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def crossing_links(nodes: DataFrame, classes: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Links between components: every pair of a cell is compared on full sets.  Of a class's links into one component, one is returned."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            shingles, bounds = shingle_sets(block.column("text"))
+            lists = pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64))
+            yield pa.record_batch([block.column("set_id"), lists], names=["set_id", "shingles"])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [np.zeros((0, 2), np.int64)]
+            for row in range(batch.num_rows):
+                own = batch.column("classes")[row].values
+                ids, roots, other = (own.field(k).to_numpy(zero_copy_only=False) for k in ("set_id", "root", "other"))
+                bounds = own.field("shingles").offsets.to_numpy()
+                values = own.field("shingles").values.to_numpy()
+                every = [values[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                m, o = np.flatnonzero(~other), np.flatnonzero(other)
+                shared = shared_shingles([every[k] for k in m], [every[k] for k in o])
+                sizes = np.diff(bounds)
+                union = sizes[m][:, None] + sizes[o][None, :] - shared
+                i, j = np.nonzero((100 * shared >= round(100 * similarity) * union) & (roots[m][:, None] != roots[o][None, :]))
+                _, one = np.unique(np.stack([o[j], roots[m[i]]], axis=1), axis=0, return_index=True)
+                pairs.append(np.stack([ids[m[i[one]]], ids[o[j[one]]]], axis=1))
+            yield _pairs(np.concatenate(pairs))
+
+    rows = stored(crossing_cells(nodes).mapInArrow(_involved, "node long, block int, part int, set_id long, root long, other boolean"))
+    full = stored(_texts_of(rows.select("set_id"), classes, docs).mapInArrow(sets, "set_id long, shingles array<long>"))
+    cells = rows.join(full, "set_id").groupBy("node", "block", "part").agg(
+        F.collect_list(F.struct("set_id", "root", "other", "shingles")).alias("classes"))
+    return cells.select("classes").mapInArrow(link, "a long, b long").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` linked to it over any path.
 
@@ -224,7 +300,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.75) -> DataFram
     def rooted(rows: DataFrame) -> DataFrame:
         return rows.join(roots.withColumnRenamed("vertex", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
 
-    more = stored(confirmed(crossing_pairs(rooted(nodes)), classes, docs, similarity))
+    near = crossing_cells(rooted(nodes)).select("members", "others").mapInArrow(lambda x: _nearest(x, False), "a long, b long").distinct()
+    links = stored(links.union(confirmed(near, classes, docs, similarity)))
+    roots = stored(connected_components(links))
+    more = stored(crossing_links(rooted(nodes), classes, docs, similarity))
     if not more.isEmpty():
         roots = stored(connected_components(links.union(more)))
     members = rooted(classes.select("set_id", "first_id"))
