@@ -33,6 +33,8 @@ TREES = 12
 DEPTH = 5
 #: Classes that a node may hold to be compared without branching further, and the size of a block.
 SMALL_NODE = 128
+#: Classes on each side of a cell when components are compared; larger cells repeat fewer rows.
+CROSSING_BLOCK = 512
 #: Share of equal minwise tokens from which a pair is confirmed on its full sets.  At a similarity of 0.75,
 #: one pair in some ten thousand has fewer.
 SKETCH_SHARE = 0.55
@@ -207,8 +209,8 @@ def crossing_cells(nodes: DataFrame) -> DataFrame:
     home = nodes.groupBy("node").agg(F.min_by("root", "set_id").alias("home"), F.min("root").alias("_low"), F.max("root").alias("_high"))
     mixed = stored(nodes.join(home.filter("_low != _high").drop("_low", "_high"), "node"))
     outside = mixed.filter("root != home")
-    counts = outside.groupBy("node").agg(F.ceil(F.count("*") / SMALL_NODE).cast("int").alias("parts"))
-    blocks_of = F.ceil(F.col("n") / SMALL_NODE).cast("int")
+    counts = outside.groupBy("node").agg(F.ceil(F.count("*") / CROSSING_BLOCK).cast("int").alias("parts"))
+    blocks_of = F.ceil(F.col("n") / CROSSING_BLOCK).cast("int")
 
     def spread(count: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), count - 1))

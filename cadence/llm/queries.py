@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import decontamination, language, mixing, near_duplicates, sharding
+from cadence.llm import decontamination, language, mixing, near_duplicates, sharding, vector_search
 from cadence.llm.text import fold
 from cadence.session import configure
 
@@ -56,3 +56,9 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, and whether it is the one to keep."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors of highest inner product for every vector whose id is divisible by 50."""
+    vectors = vector_search.quantised(_table(spark, data_dir, "embeddings"))
+    return vector_search.top_k(vectors, vectors.filter("vec_id % 50 = 0"))
