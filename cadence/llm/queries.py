@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import decontamination, language, mixing, near_duplicates, sharding, vector_search
+from cadence.llm import decontamination, language, language_model, mixing, near_duplicates, sharding, vector_search
 from cadence.llm.text import fold
 from cadence.session import configure
 
@@ -62,3 +62,8 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors of highest inner product for every vector whose id is divisible by 50."""
     vectors = vector_search.quantised(_table(spark, data_dir, "embeddings"))
     return vector_search.top_k(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document by the context mixer and by a unigram model, learned from four folds."""
+    return language_model.score_documents(_table(spark, data_dir, "documents"), fold(F.col("doc_id")) == 1)
