@@ -1,8 +1,8 @@
 """Log-probability of whole texts by logistic mixing of hashed-context bit predictors.
 
 A text is coded byte by byte.  The 63 most common bytes have a code of six bits each; any other byte is an
-escape code and a draw from the rest.  For every bit there are four predictors, which know the one to four bytes
-before: in a table of hashed contexts each keeps how often the bit was 1 in the training documents.  Their
+escape code and a draw from the rest.  For every bit there are four predictors, of which three know the bytes just
+before and one the word so far: in a table of hashed contexts each keeps how often the bit was 1 in training.  Their
 log-odds are added with weights that depend on the bit's place and on whether the longest context is known.
 While a text is coded its own correction to the weights is learned from the part already coded.
 
@@ -21,11 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.numbering import stored
-from cadence.llm.text import LOWER, NON_SPACE, blocks, text_buffer, words_of
+from cadence.llm.text import LOWER, NON_SPACE, blocks, text_buffer, word_prefixes, words_of
 
-ORDERS = 4
-#: Bits of a context's slot in the tables, by order.
-SLOT_BITS = (8, 14, 16, 16)
+#: Bytes before a place that the first predictors know; the last one knows the word's bytes up to there.
+KNOWN_BYTES = (2, 3, 4)
+ORDERS = len(KNOWN_BYTES) + 1
+#: Bits of a context's slot in each predictor's table.
+SLOT_BITS = (14, 16, 16, 17)
 CODE_BITS = 6
 ESCAPE = (1 << CODE_BITS) - 1
 #: Log-odds are stored as whole sixteenths.
@@ -46,13 +48,14 @@ def _spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _slots(data: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
-    """For each order the slot of the bytes before each place, as the index of its first table cell."""
-    window, found = np.zeros(len(at), np.uint32), []
-    for order, bits in enumerate(SLOT_BITS):
-        window = window | (data[at - order - 1].astype(np.uint32) << np.uint32(8 * order))
-        slot = window if order == 0 else (window * np.uint32(2654435769)) >> np.uint32(32 - bits)
-        found.append(slot.astype(np.int64) << CODE_BITS)
-    return found
+    """For each predictor the slot of the context of each place, as the index of its first table cell."""
+    contexts, window = [], np.zeros(len(at), np.uint32)
+    for back in range(max(KNOWN_BYTES)):
+        window = window | (data[at - back - 1].astype(np.uint32) << np.uint32(8 * back))
+        if back + 1 in KNOWN_BYTES:
+            contexts.append(window * np.uint32(2654435769))
+    contexts.append(word_prefixes(data, NON_SPACE & (np.arange(256) > 0))[at])
+    return [(c >> np.uint32(32 - bits)).astype(np.int64) << CODE_BITS for c, bits in zip(contexts, SLOT_BITS, strict=True)]
 
 
 def _coded_places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -77,13 +80,14 @@ class ContextMixer:
         data, starts, lengths = _spaced(texts)
         total, nats = np.zeros(len(lengths)), np.zeros(len(lengths))
         own = np.zeros((ORDERS, len(lengths)), np.float32)
+        offset, every = np.cumsum(lengths) - lengths, _slots(data, _coded_places(starts, lengths))
         done, size = 0, FIRST_PART
         while (live := np.flatnonzero(lengths > done)).size:
             part = np.minimum(lengths[live] - done, size)
             first = np.cumsum(part) - part
             at = _coded_places(starts[live] + done, part)
-            code = self.codes[data[at]].astype(np.int64)
-            slots = _slots(data, at)
+            code, place = self.codes[data[at]].astype(np.int64), _coded_places(offset[live] + done, part)
+            slots = [s[place] for s in every]
             cost, slope = np.zeros(len(at), np.float32), np.zeros((ORDERS, len(live)), np.float32)
             extra = np.repeat(own[:, live], part, axis=1)
             for level in range(CODE_BITS):
@@ -101,7 +105,7 @@ class ContextMixer:
                     slope[k] += np.add.reduceat(error * odds[k], first)
             nats[live] = np.add.reduceat(cost + self.rest[data[at]], first)
             total[live] += nats[live]
-            own[:, live] += np.float32(RATE) * slope / (np.float32(STEPS * STEPS) * part.astype(np.float32) ** 0.5) / np.float32(STEPS)
+            own[:, live] += np.float32(RATE) * slope / (np.float32(STEPS * STEPS) * part.astype(np.float32) ** 0.5)
             done, size = done + size, size * 2
         return -total / np.log(10)
 
@@ -112,7 +116,7 @@ def _context_counts(docs: DataFrame, codes: np.ndarray) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [np.zeros(size, np.int32) for size in sizes]
-        for block in blocks(batches, block_bytes=4 << 20):
+        for block in blocks(batches, block_bytes=2 << 20):
             data, starts, lengths = _spaced(block.column("text"))
             at = _coded_places(starts, lengths)
             code = codes[data[at]]
