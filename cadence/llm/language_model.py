@@ -34,7 +34,10 @@ ESCAPE = (1 << CODE_BITS) - 1
 STEPS = 16.0
 #: Bytes of a text after which its correction is learned for the first time; each further part is twice as long.
 FIRST_PART = 256
-RATE = 0.02
+#: A correction is the slope of the part's log-likelihood over its usual curvature, which is so much for a byte and for all that
+#: was learned before.
+CURVATURE = 12.0
+INERTIA = 3000.0
 
 
 def _spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,7 +108,7 @@ class ContextMixer:
                     slope[k] += np.add.reduceat(error * odds[k], first)
             nats[live] = np.add.reduceat(cost + self.rest[data[at]], first)
             total[live] += nats[live]
-            own[:, live] += np.float32(RATE) * slope / (np.float32(STEPS * STEPS) * part.astype(np.float32) ** 0.5)
+            own[:, live] += slope / (STEPS * STEPS * (CURVATURE * part + INERTIA)).astype(np.float32)
             done, size = done + size, size * 2
         return -total / np.log(10)
 
