@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.numbering import small_side, stored
+from cadence.llm.sampling import sample_by_label
 
 #: Bytes compressed at a time.  Longer texts are cut into blocks of this size, all of which count: within
 #: one, matches in the dictionary outweigh those in the text itself.
@@ -31,11 +31,8 @@ def fit_dictionaries(docs: DataFrame, texts_per_language: int = 512, dictionary_
     Rows without text or ``lang`` teach nothing; without any others the result is empty.
     """
     piece = dictionary_bytes // texts_per_language
-    rows = (docs.filter(F.col("lang").isNotNull()).withColumn("_hash", F.xxhash64("doc_id"))
-            .withColumn("_slot", F.pmod("_hash", F.lit(texts_per_language))))
-    chosen = rows.groupBy("lang", "_slot").agg(F.min("_hash").alias("_hash"))
     begin = F.greatest(F.lit(1), F.floor((F.length("text") - piece) / 2) + 1).cast("int")
-    pieces = (rows.join(small_side(stored(chosen)), ["lang", "_slot", "_hash"]).filter(F.length("text") > 0)
+    pieces = (sample_by_label(docs, "lang", texts_per_language).filter(F.length("text") > 0)
               .select("lang", "_slot", F.lower(F.substring("text", begin, F.lit(piece))).alias("piece"))
               .groupBy("lang", "_slot").agg(F.min("piece").alias("piece")).orderBy("lang", "_slot"))
     found: dict[str, list[bytes]] = {}

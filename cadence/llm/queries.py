@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import decontamination, language, language_model, mixing, near_duplicates, sharding, vector_search
+from cadence.llm import decontamination, language, language_model, mixing, near_duplicates, sharding, toxicity, vector_search
 from cadence.llm.text import fold
 from cadence.session import configure
 
@@ -67,3 +67,12 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document by the context mixer and by a unigram model, learned from four folds."""
     return language_model.score_documents(_table(spark, data_dir, "documents"), fold(F.col("doc_id")) == 1)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from labels of the four folds that aren't held out."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    known = labels.filter(fold(F.col("doc_id")) != 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
