@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import decontamination, language, language_model, mixing, near_duplicates, sharding, toxicity, vector_search
+from cadence.llm import decontamination, language, language_model, mixing, near_duplicates, personal_data, sharding, toxicity, vector_search
 from cadence.llm.text import fold
 from cadence.session import configure
 
@@ -76,3 +76,17 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and digest of values in exact form, and the places of all that was found."""
+    docs = _table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_field(docs))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    exact = F.filter("found", lambda s: s.exact)
+    return found.select(
+        "doc_id", *(F.size(F.filter(exact, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(joined(exact), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))

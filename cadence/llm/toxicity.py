@@ -161,7 +161,7 @@ def _slopes(p: Parameters, data: Windows, features: np.ndarray, projected: np.nd
     return g
 
 
-def train(texts: pa.Array, labels: np.ndarray, epochs: int = 8, batch: int = 64, rate: float = 0.01, seed: int = 3) -> Parameters:
+def train(texts: pa.Array, labels: np.ndarray, epochs: int = 5, batch: int = 64, rate: float = 0.01, seed: int = 3) -> Parameters:
     """Fit the network by Adam.  In the first epoch a text's window is drawn by lot, later it is the most toxic one."""
     p, data, random = new_parameters(seed), Windows(texts), np.random.default_rng(seed)
     mean, square, step = {k: np.zeros_like(v) for k, v in p.items()}, {k: np.zeros_like(v) for k, v in p.items()}, 0
@@ -194,11 +194,13 @@ def score_texts(p: Parameters, texts: pa.Array) -> np.ndarray:
     return scores
 
 
-def fit_toxicity(labelled: DataFrame, texts_per_label: int = 1500, characters: int = 1500) -> Parameters:
-    """Train on a bounded sample of ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1): whole pieces of so many characters."""
-    sample = sample_by_label(labelled.filter(F.length("text") > 0), "toxic", texts_per_label)
-    rows = sample.select("toxic", "_slot", F.substring("text", 1, characters).alias("text")).groupBy("toxic", "_slot").agg(
-        F.min("text").alias("text")).orderBy("_slot", "toxic").toArrow()
+def fit_toxicity(labelled: DataFrame, texts_per_label: int = 3000, characters: int = 8000) -> Parameters:
+    """Train on a bounded sample of ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1).
+
+    Texts enter whole, since a label can rest on any word; those of more than ``characters`` aren't learned from.
+    """
+    sample = sample_by_label(labelled.filter(F.length("text").between(1, characters)), "toxic", texts_per_label)
+    rows = sample.groupBy("toxic", "_slot").agg(F.min("text").alias("text")).orderBy("_slot", "toxic").toArrow()
     return train(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy().astype(np.float32))
 
 
