@@ -86,7 +86,10 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
+    def count(kind):
+        return F.size(F.filter(exact, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     exact = F.filter("found", lambda s: s.exact)
     return found.select(
-        "doc_id", *(F.size(F.filter(exact, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+        "doc_id", *(count(kind) for kind in personal_data.KINDS),
         F.sha2(joined(exact), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
