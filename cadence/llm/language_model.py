@@ -182,11 +182,20 @@ def _fit_weights(mixer: ContextMixer, slots: list[np.ndarray], code: np.ndarray,
         known = stored_odds[-1] != 0
         for gate in (0, 1):
             x, y = stored_odds[:, known == gate].astype(np.float64) / STEPS, bit[known == gate]
+            sign = 1 - 2 * y
+
+            def loss(w):
+                return np.logaddexp(0, sign * (w @ x)).sum() + 0.5 * ((w - 0.3) ** 2).sum()
+
             w = np.full(ORDERS, 0.3)
             for _ in range(steps):
                 p = 1 / (1 + np.exp(-np.clip(w @ x, -30, 30)))
-                slope = x @ (y - p) - 1.0 * (w - 0.3)
-                w = w + np.linalg.solve((x * (p * (1 - p))) @ x.T + np.eye(ORDERS), slope)
+                slope = x @ (y - p) - (w - 0.3)
+                move = np.linalg.solve((x * (p * (1 - p))) @ x.T + np.eye(ORDERS), slope)
+                # Far from the optimum a whole step can lead away from it.
+                while loss(w + move) > loss(w) and np.abs(move).max() > 1e-6:
+                    move /= 2
+                w = w + move
             mixer.weights[level, gate] = w / STEPS
 
 

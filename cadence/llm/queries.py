@@ -73,7 +73,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic every document is, learned from labels of the four folds that aren't held out."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     known = labels.filter(fold(F.col("doc_id")) != 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    model = toxicity.fit_toxicity(docs, known)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.llm.numbering import stored
 from cadence.llm.sampling import sample_by_label
 from cadence.llm.text import ALPHANUMERIC, LOWER, blocks, text_buffer, words_of
 
@@ -194,13 +195,14 @@ def score_texts(p: Parameters, texts: pa.Array) -> np.ndarray:
     return scores
 
 
-def fit_toxicity(labelled: DataFrame, texts_per_label: int = 3000, characters: int = 8000) -> Parameters:
-    """Train on a bounded sample of ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, texts_per_label: int = 3000, characters: int = 8000) -> Parameters:
+    """Train on texts of ``docs`` for a bounded sample of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     Texts enter whole, since a label can rest on any word; those of more than ``characters`` aren't learned from.
     """
-    sample = sample_by_label(labelled.filter(F.length("text").between(1, characters)), "toxic", texts_per_label)
-    rows = sample.groupBy("toxic", "_slot").agg(F.min("text").alias("text")).orderBy("_slot", "toxic").toArrow()
+    sample = stored(sample_by_label(labels.select("doc_id", "toxic").distinct(), "toxic", texts_per_label))
+    rows = (docs.select("doc_id", "text").filter(F.length("text").between(1, characters)).join(F.broadcast(sample), "doc_id")
+            .groupBy("toxic", "_slot").agg(F.min("text").alias("text")).orderBy("_slot", "toxic").toArrow())
     return train(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy().astype(np.float32))
 
 
