@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence import schemas
+from cadence.jobs.lookups import LAYOUT
 from cadence.plans import lake, lookups, pipelines, warehouse
 from cadence.plans.bikeshare import station_traffic
 from cadence.session import configure
 from cadence.sinks.files import sink_csv_quoted, sink_json
 from cadence.sinks.tables import (
-    create_database, create_table, drop_table, insert_select,
+    clustered, create_database, create_table, drop_table, insert_select,
 )
 from cadence.sources.files import (
     scan_csv_directory, scan_csv_month, scan_csv_typed, scan_json_auto, scan_json_backfill,
@@ -74,9 +75,9 @@ def run_lake_curation(spark: SparkSession, root: str) -> DataFrame:
     """
     configure(spark)
     read = {
-        "customer": lambda p: spark.read.schema(schemas.CUSTOMER).json(p),
-        "accelerometer": lambda p: spark.read.schema(schemas.ACCELEROMETER).json(p),
-        "step_trainer": lambda p: spark.read.schema(schemas.STEP_TRAINER).json(p),
+        "customer": lambda p: spark.read.schema(schemas.CUSTOMER).json(p, mode="FAILFAST"),
+        "accelerometer": lambda p: spark.read.schema(schemas.ACCELEROMETER).json(p, mode="FAILFAST"),
+        "step_trainer": lambda p: spark.read.schema(schemas.STEP_TRAINER).json(p, mode="FAILFAST"),
     }
     customers = read["customer"](zone_path(root, "customer_landing"))
     readings = read["accelerometer"](zone_path(root, "accelerometer_landing"))
@@ -127,13 +128,6 @@ def read_consolidated(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in schemas.CONSOLIDATED_COLUMNS])
 
 
-LOOKUP_TABLE_LAYOUT = {
-    "artist_songs": (["session_id"], ["item_in_session"]),
-    "artist_songs_users": (["user_id", "session_id"], ["item_in_session"]),
-    "user_songs": (["song_title"], ["user_id"]),
-}
-
-
 def build_lookup_tables(spark: SparkSession, csv_root: str, database: str, location: str) -> DataFrame:
     """Consolidate the daily CSVs, then build the three keyed tables in ``database``.
 
@@ -156,10 +150,7 @@ def build_lookup_tables(spark: SparkSession, csv_root: str, database: str, locat
         table = f"{database}.{name}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` "
                   f"({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in df.schema.fields)}) USING parquet")
-        cluster_by, sort_by = LOOKUP_TABLE_LAYOUT[name]
-        order = [F.col(c) for c in cluster_by + sort_by]
-        laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order)
-        insert_select(spark, laid_out, table, overwrite=True)
+        insert_select(spark, clustered(df, *LAYOUT[name]), table, overwrite=True)
         counts.append(spark.table(table).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"))
     out = counts[0]
@@ -188,13 +179,18 @@ def bikeshare_load(spark: SparkSession, trips_root: str, stations_path: str, dat
 def trips_month_load(spark: SparkSession, trips_root: str, database: str, year: int, month: int,
                      location: str | None = None) -> DataFrame:
     """Append one year/month file of trips (read from its own folder only) to the trips
-    table, creating it if absent; returns the appended month's rows."""
+    table, creating it if absent; returns that month's rows.  The table is partitioned by
+    ``file_month``, and loading a month again replaces its partition."""
     configure(spark)
     create_database(spark, database, location)
-    create_table(spark, f"{database}.trips", schemas.TRIPS, if_not_exists=True)
-    month_rows = scan_csv_month(spark, trips_root, schemas.TRIPS, year, month).select(*schemas.TRIPS.fieldNames())
-    insert_select(spark, month_rows, f"{database}.trips")
-    return spark.table(f"{database}.trips")
+    table, file_month = f"{database}.trips", f"{year:04d}-{month:02d}"
+    month_rows = scan_csv_month(spark, trips_root, schemas.TRIPS, year, month).select(
+        *schemas.TRIPS.fieldNames(), F.lit(file_month).alias("file_month"))
+    if spark.catalog.tableExists(table):
+        month_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    else:
+        month_rows.write.partitionBy("file_month").saveAsTable(table)
+    return spark.table(table).where(F.col("file_month") == file_month).drop("file_month")
 
 
 def log_backfill_range(spark: SparkSession, log_root: str, start: date, end: date) -> DataFrame:

@@ -15,11 +15,11 @@ from cadence.plans import lookups
 from cadence.session import work_dir
 from cadence.sinks.tables import write_clustered
 
-# Partition key and clustering key of each lookup table.
+# Partition key and clustering key of each lookup table, and whether one key can have very many rows.
 LAYOUT = {
-    "artist_songs": (["session_id"], ["item_in_session"]),
-    "artist_songs_users": (["user_id", "session_id"], ["item_in_session"]),
-    "user_songs": (["song_title"], ["user_id"]),
+    "artist_songs": (["session_id"], ["item_in_session"], False),
+    "artist_songs_users": (["user_id", "session_id"], ["item_in_session"], False),
+    "user_songs": (["song_title"], ["user_id"], True),
 }
 
 
@@ -30,8 +30,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_keyed(spark: SparkSession, df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Write a lookup table with its clustering layout and return the stored table."""
     path = f"{folder or work_dir(spark, 'lookups')}/{name}"
-    cluster_by, sort_by = LAYOUT[name]
-    write_clustered(df, path, cluster_by, sort_by)
+    write_clustered(df, path, *LAYOUT[name])
     return spark.read.parquet(path)
 
 

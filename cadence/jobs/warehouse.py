@@ -74,14 +74,14 @@ def time_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_songs_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most played songs with their artist names."""
     events, songs = _star(spark, data_dir)
-    return reports.top_songs(warehouse.songplays(events, songs), warehouse.songs(songs),
+    return reports.top_songs(warehouse.songplay_counts(events, songs), warehouse.songs(songs),
                              warehouse.artists(songs))
 
 
 def top_artists_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most played artist names."""
     events, songs = _star(spark, data_dir)
-    return reports.top_artists(warehouse.songplays(events, songs), warehouse.artists(songs))
+    return reports.top_artists(warehouse.songplay_counts(events, songs), warehouse.artists(songs))
 
 
 def users_by_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,20 +93,19 @@ def users_by_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def avg_duration_by_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean duration of matched played songs per calendar month, years pooled."""
     events, songs = _star(spark, data_dir)
-    return reports.avg_duration_by_month(warehouse.songplays(events, songs), warehouse.songs(songs),
-                                         warehouse.time(events))
+    return reports.avg_duration_by_month(warehouse.songplay_counts(events, songs, "month"), warehouse.songs(songs))
 
 
 def plays_by_weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows per weekday (Sunday 0), unmatched plays included."""
     events, songs = _star(spark, data_dir)
-    return reports.plays_by_weekday(warehouse.songplays(events, songs), warehouse.time(events))
+    return reports.plays_by_weekday(warehouse.songplay_counts(events, songs, "weekday"))
 
 
 def plays_by_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows per UTC hour of day."""
     events, songs = _star(spark, data_dir)
-    return reports.plays_by_hour(warehouse.songplays(events, songs))
+    return reports.plays_by_hour(warehouse.songplay_counts(events, songs, "hour"))
 
 
 def daily_active_users_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,34 +166,11 @@ WAREHOUSE_SONGS_SQL = STAR_SQL + "SELECT * FROM songs"
 WAREHOUSE_ARTISTS_SQL = STAR_SQL + "SELECT * FROM artists"
 WAREHOUSE_TIME_SQL = STAR_SQL + "SELECT * FROM time"
 
-TOP_SONGS_SQL = STAR_SQL + """
-SELECT s.title AS song_title, a.name AS artist_name, COUNT(*) AS play_count
-FROM fact f JOIN songs s ON f.song_id = s.song_id JOIN artists a ON f.artist_id = a.artist_id
-GROUP BY 1, 2 ORDER BY play_count DESC, song_title, artist_name LIMIT 5
-"""
-
-TOP_ARTISTS_SQL = STAR_SQL + """
-SELECT a.name AS artist_name, COUNT(*) AS play_count
-FROM fact f JOIN artists a ON f.artist_id = a.artist_id
-GROUP BY 1 ORDER BY play_count DESC, artist_name LIMIT 5
-"""
-
 USERS_BY_LEVEL_SQL = """
 SELECT level, COUNT(DISTINCT userId) AS user_count
 FROM (SELECT DISTINCT userId, firstName, lastName, gender, level FROM log_events) GROUP BY level
 """
 
-AVG_DURATION_BY_MONTH_SQL = STAR_SQL + """
-SELECT t.month, AVG(s.duration) AS average_duration
-FROM fact f JOIN songs s ON f.song_id = s.song_id JOIN time t ON f.start_time = t.start_time
-GROUP BY t.month ORDER BY t.month
-"""
-
-PLAYS_BY_WEEKDAY_SQL = STAR_SQL + """
-SELECT t.weekday, COUNT(*) AS play_count
-FROM fact f JOIN time t ON f.start_time = t.start_time GROUP BY t.weekday ORDER BY t.weekday
-"""
-
 PLAYS_BY_HOUR_SQL = STAR_SQL + """
 SELECT CAST(hour(start_time) AS INTEGER) AS hour, COUNT(*) AS play_count FROM fact GROUP BY 1 ORDER BY 1
 """

@@ -112,6 +112,8 @@ def station_flow_rank(trips: DataFrame, stations: DataFrame, damping: float = 0.
         ranks = ranks.drop("r_prev")
         if step["change"] is not None and step["change"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iterations} iterations")
     return ranks.select(F.col("id").alias("station_id"), F.col("r").alias("rank"))
 
 

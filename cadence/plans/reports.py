@@ -1,11 +1,8 @@
 """Analytics over the warehouse star and the event logs.
 
-The star reports count or average fact rows per dimension attribute.  Fact tables
-grow without bound while the number of songs, seconds or months does not, so each
-report first aggregates the fact by the join key (a partial, map-side aggregate),
-then joins the much smaller result to the dimension and re-aggregates.  Joining
-pre-counted keys gives the same totals as joining every fact row: a key with ``n``
-fact rows matching ``m`` dimension rows contributes ``n * m`` joined rows.
+The star reports take plays already counted per song and period (see
+``warehouse.songplay_counts``), join those counts to the dimensions and sum them up.  A key with
+``n`` plays matching ``m`` dimension rows contributes ``n * m``, as joining every play would.
 """
 
 from __future__ import annotations
@@ -18,30 +15,22 @@ from cadence.operators.filters import filter_song_plays
 from cadence.operators.ordering import top_k
 
 
-def _fact_counts(fact: DataFrame, *keys: str) -> DataFrame:
-    return fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_plays"))
-
-
-def top_songs(songplays: DataFrame, songs: DataFrame, artists: DataFrame, k: int = 5) -> DataFrame:
+def top_songs(counts: DataFrame, songs: DataFrame, artists: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most played (song_title, artist_name) pairs over the star schema.
 
     Unmatched plays drop out of the inner joins; an artist id with several name rows
     credits each play to every name.  Ties go to the smaller title, then name.
     """
-    per_song = _fact_counts(songplays.where(F.col("song_id").isNotNull()), "song_id", "artist_id")
-    joined = (per_song
-              .join(songs.select("song_id", "title"), "song_id")
-              .join(artists.select("artist_id", "name"), "artist_id"))
-    counted = joined.groupBy(F.col("title").alias("song_title"), F.col("name").alias("artist_name")) \
-        .agg(F.sum("_plays").alias("play_count"))
+    joined = (counts.join(songs.select("song_id", F.col("title").alias("song_title")), "song_id")
+              .join(artists.select("artist_id", F.col("name").alias("artist_name")), "artist_id"))
+    counted = joined.groupBy("song_title", "artist_name").agg(F.sum("plays").alias("play_count"))
     return top_k(counted, "play_count", k, ["song_title", "artist_name"])
 
 
-def top_artists(songplays: DataFrame, artists: DataFrame, k: int = 5) -> DataFrame:
+def top_artists(counts: DataFrame, artists: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most played artist names; ids sharing a name pool, ties by name."""
-    per_artist = _fact_counts(songplays.where(F.col("artist_id").isNotNull()), "artist_id")
-    joined = per_artist.join(artists.select("artist_id", "name"), "artist_id")
-    counted = joined.groupBy(F.col("name").alias("artist_name")).agg(F.sum("_plays").alias("play_count"))
+    joined = counts.join(artists.select("artist_id", F.col("name").alias("artist_name")), "artist_id")
+    counted = joined.groupBy("artist_name").agg(F.sum("plays").alias("play_count"))
     return top_k(counted, "play_count", k, ["artist_name"])
 
 
@@ -50,32 +39,24 @@ def users_by_level(users: DataFrame) -> DataFrame:
     return users.groupBy("level").agg(F.count_distinct("user_id").alias("user_count"))
 
 
-def avg_duration_by_month(songplays: DataFrame, songs: DataFrame, time: DataFrame) -> DataFrame:
+def avg_duration_by_month(counts: DataFrame, songs: DataFrame) -> DataFrame:
     """Mean duration of the matched songs of all plays per calendar month, years pooled,
-    each play weighted once per matching song row."""
-    per_key = _fact_counts(songplays.where(F.col("song_id").isNotNull()), "start_time", "song_id")
-    song_totals = songs.groupBy("song_id").agg(
-        F.sum("duration").alias("_duration_sum"), F.count(F.lit(1)).alias("_rows"))
-    joined = (per_key.join(song_totals, "song_id")
-              .join(time.select("start_time", "month"), "start_time"))
-    return (joined.groupBy("month")
-            .agg((F.sum(F.col("_plays") * F.col("_duration_sum"))
-                  / F.sum(F.col("_plays") * F.col("_rows"))).alias("average_duration"))
+    each play weighted once per matching song row that has a duration."""
+    durations = songs.where("duration is not null").groupBy("song_id").agg(
+        F.sum("duration").alias("_seconds"), F.count(F.lit(1)).alias("_rows"))
+    return (counts.where("month is not null").join(durations, "song_id").groupBy("month")
+            .agg((F.sum(F.col("plays") * F.col("_seconds")) / F.sum(F.col("plays") * F.col("_rows"))).alias("average_duration"))
             .orderBy("month"))
 
 
-def plays_by_weekday(songplays: DataFrame, time: DataFrame) -> DataFrame:
+def plays_by_weekday(counts: DataFrame) -> DataFrame:
     """Fact rows per weekday (Sunday 0), unmatched plays included."""
-    per_second = _fact_counts(songplays, "start_time")
-    joined = per_second.join(time.select("start_time", "weekday"), "start_time")
-    return (joined.groupBy("weekday").agg(F.sum("_plays").alias("play_count"))
-            .orderBy("weekday"))
+    return counts.where("weekday is not null").groupBy("weekday").agg(F.sum("plays").alias("play_count")).orderBy("weekday")
 
 
-def plays_by_hour(songplays: DataFrame) -> DataFrame:
+def plays_by_hour(counts: DataFrame) -> DataFrame:
     """Fact rows per UTC hour of day."""
-    return (songplays.groupBy(F.hour("start_time").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("play_count")).orderBy("hour"))
+    return counts.groupBy("hour").agg(F.sum("plays").alias("play_count")).orderBy("hour")
 
 
 def daily_active_users(log_events: DataFrame) -> DataFrame:
@@ -102,10 +83,10 @@ def unmatched_plays(log_events: DataFrame, song_catalog: DataFrame) -> DataFrame
     Plays are first counted per pair (partial aggregation), so the anti join compares
     distinct pairs with distinct catalogue pairs rather than every play.
     """
-    per_pair = _fact_counts(filter_song_plays(log_events), "song", "artist")
+    per_pair = filter_song_plays(log_events).groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
     catalogue = song_catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist")).distinct()
     missing = per_pair.join(
         catalogue,
         (per_pair["song"] == catalogue["song"]) & (per_pair["artist"] == catalogue["artist"]),
         "left_anti")
-    return missing.select("song", "artist", F.col("_plays").alias("plays"))
+    return missing.select("song", "artist", "plays")

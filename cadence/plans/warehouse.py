@@ -76,6 +76,19 @@ def songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
     return identity_key(facts, "songplay_id")
 
 
+def songplay_counts(events: DataFrame, songs: DataFrame, *by: str) -> DataFrame:
+    """Number of fact rows (``plays``) per ``song_id``, ``artist_id`` and calendar parts of the start time.
+
+    Plays are counted per title and artist name before the join, which so takes one row per
+    song and period instead of one per play.
+    """
+    parts = calendar_parts("start_time")
+    counted = (filter_song_plays(events).select("song", "artist", epoch_ms_to_timestamp("ts").alias("start_time"))
+               .groupBy("song", "artist", *[parts[p].alias(p) for p in by]).agg(F.count(F.lit(1)).alias("plays")))
+    catalogue = songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), "song_id", "artist_id")
+    return counted.join(catalogue, ["song", "artist"], "left").select("song_id", "artist_id", *by, "plays")
+
+
 def users(events: DataFrame) -> DataFrame:
     """Distinct (user_id, first_name, last_name, gender, level) over all events."""
     return events.select("user_id", "first_name", "last_name", "gender", "level").distinct()

@@ -119,18 +119,20 @@ def upsert_by_key(existing: DataFrame, incoming: DataFrame, keys: list[str],
     return existing.join(incoming_keys, cond, "left_anti").unionByName(winners)
 
 
-def write_clustered(df: DataFrame, path: str, cluster_by: list[str], sort_by: list[str],
-                    fmt: str = "parquet", mode: str = "overwrite") -> None:
-    """Store rows ordered by ``cluster_by`` then ``sort_by``, so each partition key's rows
-    sit together and in clustering order.
+def clustered(df: DataFrame, cluster_by: list[str], sort_by: list[str], split_keys: bool = False) -> DataFrame:
+    """Rows dealt out by ``cluster_by`` and ordered by it and ``sort_by`` within each output file.
 
-    Range partitioning on the full ordering splits even a very large key across several
-    consecutive files instead of one task; Parquet min/max statistics then let a reader
-    of one key skip every other file and row group.
+    A key's rows share one file.  With ``split_keys`` a key may span consecutive files, for keys
+    whose rows could be too many for one task.  Parquet min/max statistics let a reader of one key skip other files.
     """
     order = [F.col(c) for c in cluster_by + sort_by]
-    (df.repartitionByRange(*order).sortWithinPartitions(*order)
-       .write.format(fmt).mode(mode).save(path))
+    return df.repartitionByRange(*(order if split_keys else order[:len(cluster_by)])).sortWithinPartitions(*order)
+
+
+def write_clustered(df: DataFrame, path: str, cluster_by: list[str], sort_by: list[str], split_keys: bool = False,
+                    fmt: str = "parquet", mode: str = "overwrite") -> None:
+    """Store the rows of :func:`clustered`."""
+    clustered(df, cluster_by, sort_by, split_keys).write.format(fmt).mode(mode).save(path)
 
 
 def write_clustered_table(spark: SparkSession, df: DataFrame, table: str, cluster_by: list[str],

@@ -101,7 +101,8 @@ def scan_csv_month(spark: SparkSession, root: str, schema: StructType, year: int
 
 def scan_csv_directory(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Every CSV file under ``path`` (all sub-folders) with one header line per file, every
-    field kept as text exactly as written, plus ``file_name``, the path of its file.
+    field kept as text exactly as written, plus ``file_name``, its file's name without folders.  A file that
+    Spark wrote as a folder of parts goes by the folder's name.
 
     Quoted fields may hold commas and doubled quotes; blank fields are ``''``, never NULL.
     """
@@ -113,7 +114,7 @@ def scan_csv_directory(spark: SparkSession, path: str, columns: list[str]) -> Da
     # Spark reads both a quoted empty field and a bare blank as NULL; in these all-text
     # files a blank is always the empty string.
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns],
-                     F.col("_metadata.file_path").alias("file_name"))
+                     F.regexp_extract("_metadata.file_path", "([^/=]+?)(/part-[^/]*)?$", 1).alias("file_name"))
 
 
 def scan_json_backfill(spark: SparkSession, root: str, schema: StructType, start: date, end: date,

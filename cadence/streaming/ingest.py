@@ -24,11 +24,12 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "
                 partition_column: str | None = None, max_files_per_trigger: int | None = None,
                 **options) -> DataFrame:
     """A stream over the files arriving under ``path``.  With ``partition_column`` the
-    folders are ``<path>/<column>=<value>/`` and the value becomes a column."""
+    folders are ``<path>/<column>=<value>/`` and the value becomes a column.  A line that
+    does not fit the schema stops the stream."""
     full = schema
     if partition_column:
         full = StructType(list(schema.fields) + [StructField(partition_column, StringType(), True)])
-    reader = spark.readStream.schema(full).format(fmt)
+    reader = spark.readStream.schema(full).format(fmt).option("mode", "FAILFAST")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for k, v in options.items():

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -194,3 +195,36 @@ def test_command_line_keeps_existing_output(spark, tiny_dir):
     command_line(["station_name_changes", tiny_dir, "--out", out, "--overwrite"])
     assert spark.read.parquet(out).count() == first
 
+
+
+def test_a_session_shares_one_file_in_item_order(spark, tmp_path):
+    from cadence.sinks.tables import write_clustered
+    rows = spark.range(20_000).selectExpr("id % 97 session_id", "id item_in_session").repartition(8)
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_clustered(rows, str(tmp_path / "items"), ["session_id"], ["item_in_session"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    files = [pq.read_table(f).to_pylist() for f in sorted((tmp_path / "items").glob("*.parquet"))]
+    sessions = [{r["session_id"] for r in f} for f in files]
+    assert len(files) >= 8
+    assert sum(map(len, sessions)) == 97
+    assert all(f == sorted(f, key=lambda r: (r["session_id"], r["item_in_session"])) for f in files)
+
+
+def test_the_latest_csv_is_told_by_its_name_across_folders(spark, tmp_path):
+    from cadence.sources.files import scan_csv_directory
+    for name in ("a/2025-12-02.csv", "b/2025-12-01.csv"):
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text("x\n1\n")
+    assert sorted(r.file_name for r in scan_csv_directory(spark, str(tmp_path), ["x"]).collect()) == ["2025-12-01.csv", "2025-12-02.csv"]
+
+
+def test_a_cut_off_log_line_stops_the_ingest(spark, tmp_path):
+    """The broken lines are made up."""
+    from cadence.streaming.ingest import ingest_logs
+    for i, line in enumerate(('{"ts": 1, "page": "Ho', '{"ts": "abc"}')):
+        day = tmp_path / f"logs{i}" / "source_file=2025-10-01-events.json"
+        day.mkdir(parents=True)
+        (day / "part.json").write_text(line + "\n")
+        with pytest.raises(Exception, match="(?i)malformed|failfast|cannot.*parse|cannot read"):
+            ingest_logs(spark, str(day.parent), str(tmp_path / f"out{i}"), str(tmp_path / f"state{i}"))

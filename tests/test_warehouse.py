@@ -15,11 +15,7 @@ CASES = [
     (jobs.songs_table, jobs.WAREHOUSE_SONGS_SQL, False),
     (jobs.artists_table, jobs.WAREHOUSE_ARTISTS_SQL, False),
     (jobs.time_table, jobs.WAREHOUSE_TIME_SQL, False),
-    (jobs.top_songs_report, jobs.TOP_SONGS_SQL, True),
-    (jobs.top_artists_report, jobs.TOP_ARTISTS_SQL, True),
     (jobs.users_by_level_report, jobs.USERS_BY_LEVEL_SQL, False),
-    (jobs.avg_duration_by_month_report, jobs.AVG_DURATION_BY_MONTH_SQL, True),
-    (jobs.plays_by_weekday_report, jobs.PLAYS_BY_WEEKDAY_SQL, True),
     (jobs.plays_by_hour_report, jobs.PLAYS_BY_HOUR_SQL, True),
     (jobs.daily_active_users_report, jobs.DAILY_ACTIVE_USERS_SQL, True),
     (jobs.level_change_users_report, jobs.LEVEL_CHANGE_USERS_SQL, False),
@@ -56,3 +52,33 @@ def test_stage_events_fails_on_unfit_value(spark):
     df = spark.createDataFrame([row], RAW_LOG_EVENT)
     with pytest.raises(Exception, match="item_in_session"):
         staging_events(df).collect()
+
+
+def _play(song, artist, ts, page="NextSong"):
+    return (song, artist, ts, page)
+
+
+def test_star_reports_on_worked_examples(spark):
+    """Made-up plays: a repeated one, one no record matches, one artist with two names, and equal counts."""
+    from cadence.plans import reports, warehouse
+    sunday, monday = 1_761_436_800_000, 1_761_523_200_000  # 2025-10-26 and 2025-10-27, 00:00 UTC
+    november = 1_762_009_200_000  # 2025-11-01, 15:00 UTC
+    events = spark.createDataFrame([
+        _play("Tide", "Ann", sunday), _play("Tide", "Ann", sunday), _play("Tide", "Ann", november),
+        _play("Moss", "Bo", monday), _play("Moss", "Bo", monday), _play("Lost", "Cy", monday), _play("Tide", "Ann", monday, "Home"),
+    ], "song string, artist string, ts long, page string")
+    songs = spark.createDataFrame([
+        ("s1", "Tide", "a1", "Ann", 100.0), ("s2", "Moss", "a2", "Bo", 40.0), ("s3", "Reed", "a2", "Bo feat. Di", 9.0),
+    ], "song_id string, title string, artist_id string, artist_name string, duration double").selectExpr(
+        "*", "0 year", "'' artist_location", "0D artist_latitude", "0D artist_longitude")
+
+    def rows(df):
+        return [tuple(r) for r in df.collect()]
+    counts = warehouse.songplay_counts(events, songs)
+    stars, names = warehouse.songs(songs), warehouse.artists(songs)
+    assert rows(reports.top_songs(counts, stars, names)) == [("Tide", "Ann", 3), ("Moss", "Bo", 2), ("Moss", "Bo feat. Di", 2)]
+    assert rows(reports.top_songs(counts, stars, names, 2)) == [("Tide", "Ann", 3), ("Moss", "Bo", 2)]
+    assert rows(reports.top_artists(counts, names)) == [("Ann", 3), ("Bo", 2), ("Bo feat. Di", 2)]
+    assert rows(reports.avg_duration_by_month(warehouse.songplay_counts(events, songs, "month"), stars)) == [(10, 70.0), (11, 100.0)]
+    assert rows(reports.plays_by_weekday(warehouse.songplay_counts(events, songs, "weekday"))) == [(0, 2), (1, 3), (6, 1)]
+    assert rows(reports.plays_by_hour(warehouse.songplay_counts(events, songs, "hour"))) == [(0, 5), (15, 1)]
