@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.session import checkpoint_root
+from cadence.session import work_dir
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Keep ``df`` in the shared checkpoint folder and drop its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """Write ``df`` as Parquet to the shared work folder and read it again, which drops its lineage."""
+    path = work_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def small_side(df: DataFrame, max_rows: int = 20_000) -> DataFrame:
