@@ -226,5 +226,5 @@ def test_a_cut_off_log_line_stops_the_ingest(spark, tmp_path):
         day = tmp_path / f"logs{i}" / "source_file=2025-10-01-events.json"
         day.mkdir(parents=True)
         (day / "part.json").write_text(line + "\n")
-        with pytest.raises(Exception, match="(?i)malformed|failfast|cannot.*parse|cannot read"):
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
             ingest_logs(spark, str(day.parent), str(tmp_path / f"out{i}"), str(tmp_path / f"state{i}"))
