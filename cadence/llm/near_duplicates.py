@@ -284,12 +284,8 @@ def crossing_links(nodes: DataFrame, classes: DataFrame, docs: DataFrame, simila
     return cells.select("classes").mapInArrow(link, "a long, b long").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` linked to it over any path.
-
-    Every row of ``docs`` (``doc_id``, ``text``) is returned, repeated ones too.  A null text, or one without
-    words, is linked with nothing.  A null ``doc_id`` is never the smallest.
-    """
+def _grouped(docs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """The signatures of every row of ``docs``, and for each ``set_id`` its ``first_id`` and its component's ``root``."""
     signed = stored(signatures(docs))
     sketch = F.unhex(F.array_join(F.transform("tokens", lambda t: F.lpad(F.hex(t.bitwiseAND(255)), 2, "0")), ""))
     classes = stored(signed.filter("set_id is not null").groupBy("set_id").agg(
@@ -308,7 +304,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.75) -> DataFram
     more = stored(crossing_links(rooted(nodes), classes, docs, similarity))
     if not more.isEmpty():
         roots = stored(connected_components(links.union(more)))
-    members = rooted(classes.select("set_id", "first_id"))
+    return signed, rooted(classes.select("set_id", "first_id"))
+
+
+def near_duplicate_groups(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
+    """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` linked to it over any path.
+
+    Every row of ``docs`` (``doc_id``, ``text``) is returned, repeated ones too.  A null text, or one without
+    words, is linked with nothing.  A null ``doc_id`` is never the smallest.
+    """
+    signed, members = _grouped(docs, similarity)
     smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = members.join(smallest, "root").select("set_id", "component_id")
     return (signed.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
@@ -316,7 +321,19 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.75) -> DataFram
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
-    """One document of each group: the one of smallest ``doc_id``, once if its row is repeated."""
-    groups = near_duplicate_groups(docs, similarity)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group: the one of smallest ``doc_id``, once if its row is repeated.
+
+    Documents are told apart by id and text together, so neither a missing nor a shared ``doc_id`` costs a text that
+    has no near duplicate.
+    """
+    signed, members = _grouped(docs, similarity)
+    rows = signed.select("doc_id", "text_id", "set_id")
+    # A null id comes after all others.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("first")
+    of_sets = rows.filter("set_id is not null").groupBy("set_id").agg(first)
+    kept = (of_sets.join(members.select("set_id", "root"), "set_id").groupBy("root").agg(F.min("first").alias("first"))
+            .select("first.doc_id", "first.text_id").union(rows.filter("set_id is null").select("doc_id", "text_id").distinct()))
+    kept = stored(kept.select(F.col("doc_id").alias("_kept_id"), F.col("text_id").alias("_kept_text")))
+    named = docs.withColumn("_text_id", F.xxhash64("text"))
+    same = (F.col("_text_id") == F.col("_kept_text")) & F.col("doc_id").cast("long").eqNullSafe(F.col("_kept_id"))
+    return named.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_id"]).drop("_text_id")

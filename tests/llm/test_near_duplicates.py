@@ -38,3 +38,9 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [3, 5]
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_texts_without_an_own_id_are_kept(spark):
+    rows = [(None, "a b c d e f"), (None, "g h i j k l"), (None, "g h i j k l"), (7, "m n o p q r"), (7, "s t u v w x"), (8, "s t u v w x")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "a b c d e f"), (0, "g h i j k l"), (7, "m n o p q r"), (7, "s t u v w x")]
