@@ -9,6 +9,9 @@ their similarity.  A node stops branching when it is small; one that stays large
 many near copies of one text do, is cut into blocks.  Nodes are compared exhaustively on short sketches, and
 every link is confirmed on the full sets.
 
+The target is to compare at least 99.9 % of the pairs at the lowest similarity, whatever the size of their group.
+Paths are short for that: all trees miss a pair of similarity 0.75 with a chance of (1 - 0.75^3)^20, about 0.002 %.
+
 Comparing takes three passes.  The first tries each class's nearest neighbour in its node, which joins most
 groups; the second, for each class left outside, its nearest neighbours in other components.  The third tries
 every pair whose ends are still in different components, and does so inside the tasks, on full sets.  So no pair
@@ -29,8 +32,8 @@ from cadence.llm.numbering import small_side, stored
 from cadence.llm.text import NON_SPACE, blocks, mix64, split_words
 
 SHINGLE_WORDS = 5
-TREES = 12
-DEPTH = 5
+TREES = 20
+DEPTH = 3
 #: Classes that a node may hold to be compared without branching further, and the size of a block.
 SMALL_NODE = 128
 #: Classes on each side of a cell when components are compared; larger cells repeat fewer rows.

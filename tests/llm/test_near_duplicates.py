@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from cadence.llm import near_duplicates
 from llm.brute_force import components, shingles
 from llm.texts import prose, table
@@ -44,3 +46,15 @@ def test_texts_without_an_own_id_are_kept(spark):
     rows = [(None, "a b c d e f"), (None, "g h i j k l"), (None, "g h i j k l"), (7, "m n o p q r"), (7, "s t u v w x"), (8, "s t u v w x")]
     kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "a b c d e f"), (0, "g h i j k l"), (7, "m n o p q r"), (7, "s t u v w x")]
+
+
+def test_whole_paths_of_trees_bring_the_least_similar_pairs_together(spark):
+    texts = {}
+    for pair in range(3000):
+        words = [f"w{pair}x{k}" for k in range(44)]
+        # 30 and 40 shingles, of which 30 are shared.
+        texts |= {2 * pair: " ".join(words[:34]), 2 * pair + 1: " ".join(words)}
+    signed = near_duplicates.signatures(table(spark, texts)).select("doc_id", "tokens").toPandas().sort_values("doc_id")
+    tokens = np.stack(signed["tokens"]).reshape(-1, 2, near_duplicates.DEPTH, near_duplicates.TREES)
+    together = (tokens[:, 0] == tokens[:, 1]).all(axis=1).any(axis=1)
+    assert together.mean() >= 0.999
