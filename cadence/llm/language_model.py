@@ -2,7 +2,7 @@
 
 A text is coded byte by byte.  The 63 most common bytes have a code of six bits each; any other byte is an
 escape code and a draw from the rest.  For every bit there are four predictors, of which three know the bytes just
-before and one the word so far: in a table of hashed contexts each keeps how often the bit was 1 in training.  Their
+before and one the word so far: for every context seen in training it is kept how often the bit was 1.  Their
 log-odds are added with weights that depend on the bit's place and on whether the longest context is known.
 While a text is coded its own correction to the weights is learned from the part already coded.
 
@@ -11,6 +11,8 @@ A plain unigram model over words serves as a base for comparison; it counts all
 
 from __future__ import annotations
 
+import pickle
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,8 +28,6 @@ from cadence.llm.text import LOWER, NON_SPACE, blocks, text_buffer, word_prefixe
 #: Bytes before a place that the first predictors know; the last one knows the word's bytes up to there.
 KNOWN_BYTES = (2, 3, 4)
 ORDERS = len(KNOWN_BYTES) + 1
-#: Bits of a context's slot in each predictor's table.
-SLOT_BITS = (14, 16, 16, 17)
 CODE_BITS = 6
 ESCAPE = (1 << CODE_BITS) - 1
 #: Log-odds are stored as whole sixteenths.
@@ -50,40 +50,77 @@ def _spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return out, starts, lengths + 1
 
 
-def _slots(data: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
-    """For each predictor the slot of the context of each place, as the index of its first table cell."""
-    contexts, window = [], np.zeros(len(at), np.uint32)
+def _contexts(data: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    """For each predictor a hash of the context of each place; the last eight bits are zero."""
+    contexts, window = [], np.zeros(len(at), np.uint64)
     for back in range(max(KNOWN_BYTES)):
-        window = window | (data[at - back - 1].astype(np.uint32) << np.uint32(8 * back))
+        window = window | (data[at - back - 1].astype(np.uint64) << np.uint64(8 * back))
         if back + 1 in KNOWN_BYTES:
-            contexts.append(window * np.uint32(2654435769))
+            contexts.append((window | np.uint64((back + 1) << 32)) * np.uint64(0x9E3779B97F4A7C15))
     contexts.append(word_prefixes(data, NON_SPACE & (np.arange(256) > 0))[at])
-    return [(c >> np.uint32(32 - bits)).astype(np.int64) << CODE_BITS for c, bits in zip(contexts, SLOT_BITS, strict=True)]
+    return [c & ~np.uint64(255) for c in contexts]
 
 
 def _coded_places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(int(lengths.sum())) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
+@dataclass
+class ContextTable:
+    """The log-odds of every context, found by its whole hash; there are more slots than contexts."""
+
+    keys: np.ndarray
+    rows: np.ndarray
+    odds: np.ndarray
+
+    @classmethod
+    def of(cls, contexts: np.ndarray, row: np.ndarray, odds: np.ndarray) -> ContextTable:
+        """Of distinct contexts and the row of ``odds`` of each, which isn't 0."""
+        bits = max(1, int(1.4 * len(contexts)).bit_length())
+        keys, rows = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.int32)
+        at = (contexts >> np.uint64(64 - bits)).astype(np.int64)
+        while len(contexts):
+            free = rows[at] == 0
+            keys[at[free]], rows[at[free]] = contexts[free], row[free]
+            # Contexts whose slot is another's go on to the next one.
+            left = keys[at] != contexts
+            contexts, row, at = contexts[left], row[left], (at[left] + 1) & (len(keys) - 1)
+        return cls(keys, rows, odds)
+
+    def find(self, contexts: np.ndarray) -> np.ndarray:
+        """The index of each context's first cell in ``odds``; unknown contexts have the first row, of zeros."""
+        at = (contexts >> np.uint64(65 - len(self.keys).bit_length())).astype(np.int64)
+        found = self.rows[at]
+        left = np.flatnonzero((found != 0) & (self.keys[at] != contexts))
+        at = at[left]
+        while len(left):
+            at = (at + 1) & (len(self.keys) - 1)
+            row = self.rows[at]
+            done = (row == 0) | (self.keys[at] == contexts[left])
+            found[left[done]] = row[done]
+            left, at = left[~done], at[~done]
+        return found.astype(np.int64) << CODE_BITS
+
+
 @dataclass
 class ContextMixer:
-    """Trained tables and weights."""
+    """Trained table and weights."""
 
     codes: np.ndarray
     rest: np.ndarray
-    tables: list[np.ndarray]
+    table: ContextTable
     weights: np.ndarray
 
     def _inputs(self, slots: list[np.ndarray], code: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
         node = (code >> (CODE_BITS - level)) | (1 << level)
-        return np.stack([t[s + node] for t, s in zip(self.tables, slots, strict=True)]), (code >> (CODE_BITS - 1 - level)) & 1
+        return np.stack([self.table.odds[s + node] for s in slots]), (code >> (CODE_BITS - 1 - level)) & 1
 
     def log10_probability(self, texts: pa.Array) -> np.ndarray:
         """Of each text and its end."""
         data, starts, lengths = _spaced(texts)
         total, nats = np.zeros(len(lengths)), np.zeros(len(lengths))
         own = np.zeros((ORDERS, len(lengths)), np.float32)
-        offset, every = np.cumsum(lengths) - lengths, _slots(data, _coded_places(starts, lengths))
+        offset, every = np.cumsum(lengths) - lengths, [self.table.find(c) for c in _contexts(data, _coded_places(starts, lengths))]
         done, size = 0, FIRST_PART
         while (live := np.flatnonzero(lengths > done)).size:
             part = np.minimum(lengths[live] - done, size)
@@ -113,23 +150,63 @@ class ContextMixer:
         return -total / np.log(10)
 
 
-def _context_counts(docs: DataFrame, codes: np.ndarray) -> DataFrame:
-    """How often each code follows each slot, over all of ``docs``: ``cell``, ``n``."""
-    sizes = [1 << (bits + CODE_BITS) for bits in SLOT_BITS]
+def _cells(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each predictor, every context with a byte that follows it (the last eight bits), and how often it does."""
+    data, starts, lengths = _spaced(texts)
+    at = _coded_places(starts, lengths)
+    for contexts in _contexts(data, at):
+        yield np.unique(contexts | data[at], return_counts=True)
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [np.zeros(size, np.int32) for size in sizes]
-        for block in blocks(batches, block_bytes=2 << 20):
-            data, starts, lengths = _spaced(block.column("text"))
-            at = _coded_places(starts, lengths)
-            code = codes[data[at]]
-            for total, slots in zip(totals, _slots(data, at), strict=True):
-                total += np.bincount(slots + code, minlength=len(total)).astype(np.int32)
-        for order, total in enumerate(totals):
-            cells = np.flatnonzero(total)
-            yield pa.record_batch({"cell": cells + (order << 32), "n": total[cells].astype(np.int64)})
+def _context_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of all of ``docs`` in order, and their counts."""
 
-    return docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, block_bytes=4 << 20):
+            for cell, n in _cells(block.column("text")):
+                yield pa.record_batch({"cell": cell.view(np.int64), "n": n.astype(np.int64)})
+
+    counts = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cell, n = counts.column("cell").to_numpy().view(np.uint64), counts.column("n").to_numpy()
+    order = np.argsort(cell)
+    return cell[order], n[order]
+
+
+def _context_table(cell: np.ndarray, n: np.ndarray, codes: np.ndarray, rows_at_once: int = 1 << 16) -> ContextTable:
+    """From the cells in order.  Contexts with one and the same byte after them, equally often, share a row."""
+    context, code = cell & ~np.uint64(255), codes[(cell & np.uint64(255)).astype(np.int64)].astype(np.int64)
+    first = np.flatnonzero(np.append(True, context[1:] != context[:-1])[:len(context)])
+    size = np.diff(np.append(first, len(cell)))
+    single = size == 1
+    shared, which = np.unique((n[first[single]] << CODE_BITS) | code[first[single]], return_inverse=True)
+    row = np.zeros(len(first), np.int32)
+    row[single] = 1 + which
+    row[~single] = 1 + len(shared) + np.arange(int((~single).sum()))
+    odds = np.zeros((1 + len(shared) + int((~single).sum()), 1 << CODE_BITS), np.int8)
+    counts = np.zeros((len(shared), 1 << CODE_BITS))
+    counts[np.arange(len(shared)), shared & ESCAPE] = shared >> CODE_BITS
+    odds[1:1 + len(shared)] = _log_odds(counts).reshape(counts.shape)
+    several = np.repeat(~single, size)
+    place, code, n = np.repeat(np.arange(int((~single).sum())), size[~single]), code[several], n[several]
+    for low in range(0, int((~single).sum()), rows_at_once):
+        part = slice(*np.searchsorted(place, [low, low + rows_at_once]))
+        high = min(low + rows_at_once, int((~single).sum()))
+        counts = np.bincount(((place[part] - low) << CODE_BITS) | code[part], n[part], (high - low) << CODE_BITS)
+        odds[1 + len(shared) + low:1 + len(shared) + high] = _log_odds(counts).reshape(high - low, -1)
+    return ContextTable.of(context[first], row, odds.ravel())
+
+
+def _without(cell: np.ndarray, n: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The cells whose contexts occur in ``texts``, less the counts of these texts themselves."""
+    n, wanted = n.copy(), np.zeros(len(cell), bool)
+    for own, times in _cells(texts):
+        at = np.minimum(np.searchsorted(cell, own), len(cell) - 1)
+        same = cell[at] == own
+        n[at[same]] -= times[same]
+        contexts = np.unique(own & ~np.uint64(255))
+        low, high = np.searchsorted(cell, contexts), np.searchsorted(cell, contexts | np.uint64(255), side="right")
+        wanted[np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange(int((high - low).sum()))] = True
+    return cell[wanted & (n > 0)], n[wanted & (n > 0)]
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:
@@ -147,32 +224,27 @@ def _log_odds(counts: np.ndarray) -> np.ndarray:
 def fit_mixer(docs: DataFrame, sample_texts: int = 512, sample_chars: int = 8192) -> ContextMixer:
     """Learn from all of ``docs`` (``doc_id``, ``text``).
 
-    About ``sample_texts`` of them, told by a hash of ``doc_id``, choose the common bytes and the weights, with at
-    most ``sample_chars`` characters each; all others are counted.  The tables have a fixed size, whatever the corpus.
+    Bytes and contexts are counted over every text in whole, and the table grows with the contexts.  Only the weights,
+    whose number is fixed, are fitted on a sample: at most ``sample_texts`` texts, told by a hash of id and text, with
+    at most ``sample_chars`` characters each.  For that, the sample's own counts are taken off.
     """
-    share = min(0.2, sample_texts / max(1, docs.count()))
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = pa.array([r[0] for r in docs.filter(chosen).select(F.substring("text", 1, sample_chars)).limit(2 * sample_texts).collect()], pa.string())
-    data, starts, lengths = _spaced(sample)
-    at = _coded_places(starts, lengths)
-    frequency = np.bincount(data[at], minlength=256)
+    cell, n = _context_counts(docs)
+    frequency = np.bincount((cell & np.uint64(255)).astype(np.int64), n, 256) / ORDERS
     codes = np.full(256, ESCAPE, np.uint8)
     common = np.argsort(-frequency, kind="stable")[:ESCAPE]
     codes[np.sort(common)] = np.arange(ESCAPE)
     rest = np.where(codes == ESCAPE, frequency + 0.5, 0)
     rest = np.where(codes == ESCAPE, -np.log(np.maximum(rest, 0.5) / rest.sum()), 0).astype(np.float32)
-    cells = _context_counts(docs.filter(~chosen), codes).toArrow()
-    cell, n = cells.column("cell").to_numpy(), cells.column("n").to_numpy()
-    tables = []
-    for order, bits in enumerate(SLOT_BITS):
-        own = cell >> 32 == order
-        counts = np.zeros(1 << (bits + CODE_BITS))
-        counts[cell[own] & 0xFFFFFFFF] = n[own]
-        tables.append(_log_odds(counts))
-    mixer = ContextMixer(codes, rest, tables, np.full((CODE_BITS, 2, ORDERS), 0.3 / STEPS))
-    if len(at):
-        _fit_weights(mixer, _slots(data, at), codes[data[at]].astype(np.int64))
-    return mixer
+    weights = np.full((CODE_BITS, 2, ORDERS), 0.3 / STEPS)
+    chosen = docs.select(F.xxhash64("doc_id", "text", F.lit(7)).alias("place"), F.substring("text", 1, sample_chars).alias("text"))
+    size = min(sample_texts, -(-docs.count() // 5))
+    sample = pa.array([r.text for r in chosen.orderBy("place").limit(size).collect()], pa.string())
+    if len(sample):
+        data, starts, lengths = _spaced(sample)
+        at = _coded_places(starts, lengths)
+        others = ContextMixer(codes, rest, _context_table(*_without(cell, n, sample), codes), weights)
+        _fit_weights(others, [others.table.find(c) for c in _contexts(data, at)], codes[data[at]].astype(np.int64))
+    return ContextMixer(codes, rest, _context_table(cell, n, codes), weights)
 
 
 def _fit_weights(mixer: ContextMixer, slots: list[np.ndarray], code: np.ndarray, steps: int = 12) -> None:
@@ -233,10 +305,11 @@ def score_documents(docs: DataFrame, held_out: Column, frequent_words: int = 1 <
     norm = float(np.log10(train_tokens + 0.5 * (words[1] + (ends > 0) + 1)))
     top = vocabulary.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow().sort_by("word")
     frequent, counts = top.column("word").to_numpy(), top.column("n").to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast((mixer, frequent, counts))
+    # Every executor keeps its own copy on disk, and most of the table is zeros.
+    shared = docs.sparkSession.sparkContext.broadcast(zlib.compress(pickle.dumps((mixer, frequent, counts)), 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, frequent, counts = shared.value
+        mixer, frequent, counts = pickle.loads(zlib.decompress(shared.value))
         row = TaskContext.get().partitionId() << 33
         for block in blocks(batches, block_bytes=1 << 19):
             data, bounds = text_buffer(block.column("text"))

@@ -109,14 +109,14 @@ def words_of(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) -> Wo
 
 
 def word_prefixes(data: np.ndarray, word_bytes: np.ndarray) -> np.ndarray:
-    """For each place a 32-bit hash of the word's bytes before it; places after a word's end know no bytes."""
+    """For each place a 64-bit hash of the word's bytes before it; places after a word's end know no bytes."""
     inside, place = word_bytes[data], np.arange(len(data))
     begin = np.maximum.accumulate(np.where(inside, 0, place + 1))
     code = _BYTE_CODE[data] * _POWER[(place - begin) & (_STEP - 1)]
     code[~inside] = 0
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(code)))
     begin = np.concatenate(([0], begin[:-1]))[:len(data)]
-    return (mix64(sums[:-1] - sums[begin]) >> np.uint64(32)).astype(np.uint32)
+    return mix64(sums[:-1] - sums[begin])
 
 
 def fold(doc_id: Column) -> Column:

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,15 @@ def test_unigram_scores_equal_exact_counts_and_the_mixer_knows_contexts(spark):
     assert sum(r.score for r in held) > 0.6 * _byte_score([texts[r.doc_id] for r in held], learned)
 
 
+def test_the_mixer_learns_every_context_of_texts_without_ids(spark):
+    letters = np.random.default_rng(3).integers(97, 123, (300, 1000), dtype=np.uint8)
+    texts = [row.tobytes().decode() for row in letters]
+    docs = spark.createDataFrame([(None, t) for t in (*texts, *(f"{t} again" for t in texts))], "doc_id long, text string")
+    mixer = language_model.fit_mixer(docs)
+    # Each text is known from its copy, so a letter costs much less than one of 26.
+    assert mixer.log10_probability(pa.array(texts)).sum() > -0.1 * letters.size * np.log10(26)
+
+
 def test_token_files_give_back_their_documents(spark, tmp_path):
     files = {"a": [[5, 6], [], [7] * 1000, [8]], "b": [[1]], "empty": [], "open": [[3, 4], [9]]}
     for name, documents in files.items():
