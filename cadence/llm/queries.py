@@ -5,10 +5,13 @@ Each function takes ``(spark, data_dir)``, where ``data_dir`` holds the tables a
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import decontamination, language, language_model, mixing, near_duplicates, personal_data, sharding, toxicity, vector_search
+from cadence.llm import decontamination, language, language_model, mixing, near_duplicates, packing, personal_data, sharding, toxicity, vector_search
+from cadence.llm.numbering import stored
 from cadence.llm.text import fold
 from cadence.session import configure
 
@@ -93,3 +96,16 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *(count(kind) for kind in personal_data.KINDS),
         F.sha2(joined(exact), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's tokens in sequences of 1 to 2048, each a power of two, with a checksum of their ids.
+
+    ``vocabulary`` is the path of a tokenizer's JSON file; without it, ``word_bpe_49k.json`` in the folder that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        pieces = packing.cut_documents(_table(spark, data_dir, "documents"), file.read())
+    pieces = stored(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    # A piece is a sequence of its own, so it begins at its sequence's start.
+    return packing.number_sequences(pieces).withColumn("offset", F.lit(0).cast("long"))
