@@ -7,7 +7,7 @@ sequence crosses documents, and none needs padding: batches are drawn from the p
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from cadence.llm.text import blocks
 
 MAX_LENGTH = 2048
 END_ID = 1
+_PUNCTUATION = ".,;:!?#%&*()"
 
 
 def binary_lengths(tokens: int, most: int = MAX_LENGTH) -> list[int]:
@@ -28,41 +29,52 @@ def binary_lengths(tokens: int, most: int = MAX_LENGTH) -> list[int]:
 
 
 class WordTokenizer:
-    """Token ids of texts, for a vocabulary that never joins words across white space.
+    """Token ids of texts, as unsigned 32-bit numbers, for vocabularies whose tokens never span white space and never
+    join letters or digits with punctuation.
 
     Each distinct word is encoded once and remembered; when the memory is full, it begins anew.
     """
 
-    def __init__(self, vocabulary: str, most_words: int = 400_000):
+    def __init__(self, vocabulary: str, most_words: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self.most_words, self.known = most_words, {}
 
-    def ids(self, text: str) -> list[int]:
+    def ids(self, text: str) -> bytes:
         words = text.split()
-        unknown = list({word for word in words if word not in self.known})
+        unknown = set(words).difference(self.known)
         if len(unknown) + len(self.known) > self.most_words:
-            self.known, unknown = {}, list(set(words))
-        self.known.update(zip(unknown, (e.ids for e in self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)), strict=True))
-        return list(chain.from_iterable(map(self.known.__getitem__, words)))
+            self.known, unknown = {}, set(words)
+        if unknown:
+            self._learn(unknown)
+        return b"".join(map(self.known.__getitem__, words))
+
+    def _learn(self, words: set[str]) -> None:
+        # Punctuation after a letter or digit begins a new token, so "word." is "word" and ".".
+        ending = {word: core for word in words if (core := word.rstrip(_PUNCTUATION))[-1:].isalnum() and core != word}
+        whole = words.difference(ending).union(ending.values(), (word[len(core):] for word, core in ending.items()))
+        for part in batched(whole.difference(self.known), 1000):
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(list(part), add_special_tokens=False), strict=True):
+                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        for word, core in ending.items():
+            self.known[word] = self.known[core] + self.known[word[len(core):]]
 
 
 def _cut(batches: Iterator[pa.RecordBatch], key: str, vocabulary: str, most: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    tokenizer = WordTokenizer(vocabulary)
+    tokenizer, end = WordTokenizer(vocabulary), np.array([end_id], dtype="<u4").tobytes()
     for batch in blocks(batches):
         texts = [text or "" for text in batch.column("text").to_pylist()]
         rows, starts, lengths, totals, ids = [], [], [], [], []
         for row, text in enumerate(texts):
-            own = np.array([*tokenizer.ids(text), end_id], dtype="<u4")
-            start = 0
-            for length in binary_lengths(len(own), most):
+            own, start = tokenizer.ids(text) + end, 0
+            for length in binary_lengths(len(own) // 4, most):
                 rows.append(row)
                 starts.append(start)
                 lengths.append(length)
-                totals.append(len(own))
-                ids.append(own[start:start + length].tobytes())
+                totals.append(len(own) // 4)
+                ids.append(own[4 * start:4 * (start + length)])
                 start += length
         columns = [batch.column(key).take(pa.array(rows, pa.int64())), *(pa.array(c, pa.int64()) for c in (starts, lengths, totals)), pa.array(ids, pa.binary())]
         yield pa.record_batch(columns, names=[key, "start", "length", "doc_tokens", "ids"])
@@ -71,8 +83,8 @@ def _cut(batches: Iterator[pa.RecordBatch], key: str, vocabulary: str, most: int
 def cut_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", most: int = MAX_LENGTH, end_id: int = END_ID) -> DataFrame:
     """The pieces of every document: ``key``, ``start`` and ``length`` in tokens, ``doc_tokens`` and ``ids``.
 
-    ``vocabulary`` is the content of a tokenizer's JSON file, of the kind whose tokens never span white space; strings
-    of its special tokens in a text are ordinary text.  ``end_id`` follows each document's last token.  ``ids`` holds unsigned 32-bit numbers, low byte first.
+    ``vocabulary`` is the content of a tokenizer's JSON file, of the kind that :class:`WordTokenizer` reads; strings of
+    its special tokens in a text are ordinary text.  ``end_id`` follows each document's last token.  ``ids`` holds unsigned 32-bit numbers, low byte first.
     A null or empty text is a piece of the end alone.  Repeated rows and null keys give pieces of their own; other
     columns are left out.
     """

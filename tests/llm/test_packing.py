@@ -10,20 +10,20 @@ from llm.texts import prose, table
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    """A small tokenizer made up for the tests: bytes and a few joined letters, lower case, split at white space."""
+    """A small tokenizer made up for the tests: bytes and a few joined letters, in lower case."""
     letters = pre_tokenizers.ByteLevel.alphabet()
     merges = [("t", "h"), ("th", "e"), ("i", "n"), ("in", "g")]
     ids = {piece: 2 + i for i, piece in enumerate([*sorted(letters), *(a + b for a, b in merges)])}
     tokenizer = Tokenizer(models.BPE(vocab=ids, merges=merges))
     tokenizer.normalizer = normalizers.Lowercase()
-    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False)])
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Whitespace(), pre_tokenizers.ByteLevel(add_prefix_space=False)])
     tokenizer.add_special_tokens(["<|stop|>"])
     return tokenizer.to_str()
 
 
 def test_pieces_hold_every_token_once(spark, vocabulary):
     assert json.loads(vocabulary)["model"]["type"] == "BPE"
-    texts = {1: "The thing", 2: None, 3: "", 4: " \n ", 5: prose("de", 3000, 1), 6: "<|stop|> the", None: "a b", 7: "x" * 2047}
+    texts = {1: "The thing", 2: None, 3: "", 4: " \n ", 5: prose("de", 3000, 1), 6: "<|stop|> the, the. (thing)! 'th' 4.5: a's x_y, \"in\".", None: "a b", 7: "x" * 2047}
     docs = table(spark, texts)
     pieces = packing.cut_documents(docs, vocabulary, most=64).toPandas()
     tokenizer = Tokenizer.from_str(vocabulary)
