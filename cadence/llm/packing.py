@@ -7,6 +7,7 @@ sequence crosses documents, and none needs padding: batches are drawn from the p
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import batched
 
 import numpy as np
@@ -62,8 +63,14 @@ class WordTokenizer:
             self.known[word] = self.known[core] + self.known[word[len(core):]]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(vocabulary: str) -> WordTokenizer:
+    """The process's tokenizer, so that later tasks find the words of earlier ones."""
+    return WordTokenizer(vocabulary)
+
+
 def _cut(batches: Iterator[pa.RecordBatch], key: str, vocabulary: str, most: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    tokenizer, end = WordTokenizer(vocabulary), np.array([end_id], dtype="<u4").tobytes()
+    tokenizer, end = word_tokenizer(vocabulary), np.array([end_id], dtype="<u4").tobytes()
     for batch in blocks(batches):
         texts = [text or "" for text in batch.column("text").to_pylist()]
         rows, starts, lengths, totals, ids = [], [], [], [], []
