@@ -22,8 +22,8 @@ from cadence.functions.time import calendar_parts, epoch_ms_to_timestamp
 from cadence.operators.filters import filter_song_plays
 
 
-def staging_events(raw_events: DataFrame) -> DataFrame:
-    """Raw log events in the hourly staging form (one row per log line)."""
+def staging_events(raw_events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw log events in the hourly staging form (one row per log line), with the columns of ``keep`` as they are."""
     c = F.col
     return raw_events.select(
         c("artist"), c("auth"), c("firstName").alias("firstname"), c("gender"),
@@ -38,6 +38,7 @@ def staging_events(raw_events: DataFrame) -> DataFrame:
         cast_field(raw_events, "ts", "bigint", "ts").alias("ts"),
         c("userAgent").alias("useragent"),
         text_to_int(c("userId").cast("string"), "userid").alias("userid"),
+        *keep,
     )
 
 
@@ -55,12 +56,12 @@ def staging_songs(raw_songs: DataFrame) -> DataFrame:
     )
 
 
-def songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
+def songplays(events: DataFrame, songs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows: each play left-joined to every catalogue row with equal title, artist
-    name and whole-second duration, keyed by an MD5 play id."""
+    name and whole-second duration, keyed by an MD5 play id.  ``keep`` names more columns of the events."""
     plays = filter_song_plays(events).select(
         epoch_ms_to_timestamp("ts").alias("start_time"), "userid", "level", "song", "artist",
-        "length", "sessionid", "location", "useragent")
+        "length", "sessionid", "location", "useragent", *keep)
     catalogue = songs.select(
         F.col("title").alias("_title"), F.col("artist_name").alias("_artist_name"),
         F.col("duration").alias("_duration"), "song_id", "artist_id")
@@ -72,14 +73,14 @@ def songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
     return joined.select(
         hash_play_id("sessionid", "start_time").alias("playid"), "start_time", "userid", "level",
         F.col("song_id").alias("songid"), F.col("artist_id").alias("artistid"), "sessionid",
-        "location", F.col("useragent").alias("user_agent"))
+        "location", F.col("useragent").alias("user_agent"), *keep)
 
 
-def users(events: DataFrame) -> DataFrame:
-    """Distinct user attribute rows of song plays."""
+def users(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct user attribute rows of song plays, for each value of the columns in ``keep``."""
     return filter_song_plays(events).select(
         "userid", F.col("firstname").alias("first_name"), F.col("lastname").alias("last_name"),
-        "gender", "level").distinct()
+        "gender", "level", *keep).distinct()
 
 
 def songs(staged_songs: DataFrame) -> DataFrame:
@@ -98,10 +99,10 @@ def artists(staged_songs: DataFrame) -> DataFrame:
         F.col("artist_longitude").alias("longitude")).distinct()
 
 
-def time(fact: DataFrame) -> DataFrame:
+def time(fact: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Calendar parts of every fact row (no de-duplication); month and weekday as text."""
     parts = calendar_parts("start_time")
     return fact.select(
         "start_time", parts["hour"].alias("hour"), parts["day"].alias("day"),
         parts["week"].alias("week"), parts["month"].cast("string").alias("month"),
-        parts["year"].alias("year"), parts["weekday"].cast("string").alias("weekday"))
+        parts["year"].alias("year"), parts["weekday"].cast("string").alias("weekday"), *keep)

@@ -6,22 +6,16 @@ with the same checkpoint neither loses nor repeats rows.  Each function starts i
 the ``availableNow`` trigger (process what has arrived, then stop); a scheduler that
 calls it periodically, or a ``processingTime`` trigger, keeps it continuous.
 
-Windowed counts run in update mode into an update log (see
-:mod:`cadence.streaming.update_log`), so results are complete as soon as data has
-been processed, while watermarks still bound the state: rows later than the
-watermark delay are no longer awaited.
+Counts are kept as totals of each batch that add up when read (see
+:mod:`cadence.streaming.totals`), so rows count however late they arrive.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cadence import schemas
 from cadence.functions.time import epoch_ms_to_date, epoch_ms_to_timestamp, epoch_ms_to_timestamp_exact
@@ -30,7 +24,8 @@ from cadence.operators.filters import filter_song_plays
 from cadence.plans import lake, warehouse
 from cadence.session import configure
 from cadence.streaming.ingest import file_stream, run_available
-from cadence.streaming.update_log import batch_writer, latest_rows
+from cadence.streaming.totals import read_totals, totals_writer
+from cadence.streaming.update_log import batch_writer
 
 LOG_EVENT_COLUMNS = schemas.RAW_LOG_EVENT.fieldNames()
 
@@ -93,45 +88,38 @@ def read_songplays(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).drop("batch_id").select(*schemas.SONGPLAYS.fieldNames())
 
 
+HOURLY_PLAYS = {"keys": ["window_start"], "totals": {"plays": "sum"}}
+STATION_DEPARTURES = {"keys": ["station_id", "window_start"], "totals": {"departures": "sum"}}
+
+
 def plays_per_hour_stream(spark: SparkSession, log_root: str, sink: str, checkpoint: str,
-                          lateness: str = "8 days", max_files_per_trigger: int | None = 32,
-                          available_now: bool = True) -> StreamingQuery:
-    """Plays per event-time clock hour, counting rows that arrive up to ``lateness`` late."""
+                          max_files_per_trigger: int | None = 32, available_now: bool = True) -> StreamingQuery:
+    """Plays per event-time clock hour, however late they arrive."""
     plays = filter_song_plays(_log_stream(spark, log_root, max_files_per_trigger))
-    counts = (plays.select(epoch_ms_to_timestamp_exact("ts").alias("event_time"))
-              .withWatermark("event_time", lateness)
-              .groupBy(F.window("event_time", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("plays"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "plays"))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
-              .option("checkpointLocation", checkpoint))
+    ones = plays.select(F.date_trunc("hour", epoch_ms_to_timestamp("ts")).alias("window_start"), F.lit(1).alias("plays"))
+    writer = ones.writeStream.foreachBatch(totals_writer(sink, **HOURLY_PLAYS)).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
 
 
 def read_plays_per_hour(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_rows(spark, sink, ["window_start"]).select("window_start", "window_end", "plays")
+    counts = read_totals(spark, sink, **HOURLY_PLAYS)
+    return counts.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "plays")
 
 
 def station_departures_stream(spark: SparkSession, trips_root: str, sink: str, checkpoint: str,
-                              lateness: str = "45 days", max_files_per_trigger: int | None = 1,
-                              available_now: bool = True) -> StreamingQuery:
-    """Departures per station and start-time clock hour; trips filed up to ``lateness``
-    after they started (such as in the next month's file) are still counted."""
+                              max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+    """Departures per station and start-time clock hour; trips filed in any later month's file are counted."""
     configure(spark)
     trips = file_stream(spark, trips_root, schemas.TRIPS, "csv", "source_file", max_files_per_trigger,
                         header="true", timestampFormat="yyyy-MM-dd HH:mm:ss", escape='"')
-    counts = (trips.select("from_station_id", F.col("start_time").cast("timestamp").alias("start_time"))
-              .withWatermark("start_time", lateness)
-              .groupBy(F.col("from_station_id").alias("station_id"), F.window("start_time", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("departures"))
-              .select("station_id", F.col("w.start").alias("window_start"), "departures"))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
-              .option("checkpointLocation", checkpoint))
+    ones = trips.select(F.col("from_station_id").alias("station_id"),
+                        F.date_trunc("hour", F.col("start_time").cast("timestamp")).alias("window_start"), F.lit(1).alias("departures"))
+    writer = ones.writeStream.foreachBatch(totals_writer(sink, **STATION_DEPARTURES)).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
 
 
 def read_station_departures(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_rows(spark, sink, ["station_id", "window_start"]).select("station_id", "window_start", "departures")
+    return read_totals(spark, sink, **STATION_DEPARTURES)
 
 
 def _null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]):
@@ -201,131 +189,31 @@ def accelerometer_trusted_stream(spark: SparkSession, readings_root: str, custom
     return _start(writer, available_now)
 
 
-def sensor_pairs_stream(spark: SparkSession, steps_root: str, readings_root: str, customers: DataFrame,
-                        sink: str, checkpoint: str, delay: str = "1 hour",
-                        max_files_per_trigger: int | None = 32, available_now: bool = True) -> StreamingQuery:
-    """Pair step-trainer and accelerometer readings taken at the same instant as both
-    streams arrive (a stream-stream inner join on the reading time).
-
-    Step readings are kept when their device belongs to a curated customer, and
-    accelerometer readings once per trusted record of their email.  Both streams carry
-    a watermark on the reading time and the join key is that time, so each side's
-    state is dropped once the other side's watermark has passed it: state stays bounded
-    while pairs whose readings arrive up to ``delay`` apart in event time still meet.
-    """
-    configure(spark)
-    trusted = lake.customer_trusted(customers)
-    steps = file_stream(spark, steps_root, schemas.STEP_TRAINER, "json", "reading_day",
-                        max_files_per_trigger).drop("reading_day")
-    readings = file_stream(spark, readings_root, schemas.ACCELEROMETER, "json", "reading_day",
-                           max_files_per_trigger).drop("reading_day")
-    serials = customers_curated_serials(trusted, spark, readings_root)
-    kept_steps = steps.join(serials, "serialNumber", "left_semi")
-    per_email = count_by_key(trusted.select("email"), ["email"])
-    weighted = readings.join(per_email, readings["user"] == per_email["email"], "inner").select(
-        *lake.ACCELEROMETER_COLUMNS, COPIES)
-    s = (kept_steps.withColumn("_s_time", epoch_ms_to_timestamp_exact("sensorReadingTime"))
-         .withWatermark("_s_time", delay))
-    a = (weighted.select(*[F.col(c).alias(f"_a_{c}") for c in lake.ACCELEROMETER_COLUMNS], COPIES)
-         .withColumn("_a_time", epoch_ms_to_timestamp_exact("_a_timeStamp"))
-         .withWatermark("_a_time", delay))
-    pairs = s.join(a, F.col("_s_time") == F.col("_a_time"), "inner")
-    out = pairs.select(*lake.STEP_COLUMNS, *[F.col(f"_a_{c}").alias(c) for c in ("user", "x", "y", "z")],
-                       F.explode(F.array_repeat(F.lit(True), F.col(COPIES).cast("int"))).alias("_one"))
-    writer = (out.drop("_one").writeStream.format("json").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", sink))
-    return _start(writer, available_now)
-
-
-def customers_curated_serials(trusted: DataFrame, spark: SparkSession, readings_root: str) -> DataFrame:
-    """Serial numbers of trusted customers that have accelerometer readings (static read)."""
-    readings = spark.read.schema(schemas.ACCELEROMETER).json(readings_root)
-    return lake.customers_curated(trusted, readings, semi=True).select("serialNumber").distinct()
+PERIOD_GAP_MS = 30 * 60 * 1000
+ACTIVITY = {"keys": ["user_id", "stretch"], "totals": {"start_ms": "min", "end_ms": "max", "events": "sum", "plays": "sum"}}
 
 
-# Per-user activity periods, kept as summaries in keyed state.
-PERIOD_GAP_MS = 30 * 60 * 1000
-PERIOD_OUTPUT = ("user_id string, period_start_ms long, period_end_ms long, events long, plays long, "
-                 "final boolean, emitted_batch long")
-PERIOD_STATE = "periods string, emitted long"
-
-
-def _merge_periods(periods: list[list[int]], gap_ms: int) -> list[list[int]]:
-    """Merge period summaries ``[start, end, events, plays]`` whose gap is below ``gap_ms``."""
-    merged: list[list[int]] = []
-    for p in sorted(periods):
-        if merged and p[0] - merged[-1][1] < gap_ms:
-            last = merged[-1]
-            last[1] = max(last[1], p[1])
-            last[2] += p[2]
-            last[3] += p[3]
-        else:
-            merged.append(list(p))
-    return merged
-
-
-def _sessionize(gap_ms: int):
-    def update(key, batches, state):
-        user = key[0]
-        stored = json.loads(state.get[0]) if state.exists else []
-        emitted = state.get[1] + 1 if state.exists else 0
-        if state.hasTimedOut:
-            periods = stored
-        else:
-            # Two events in the same gap-wide time bucket are always less than a gap apart,
-            # so each Arrow chunk is first reduced to one summary per bucket; memory grows
-            # with the buckets of a user's activity, not with the number of events.
-            new = []
-            for pdf in batches:
-                buckets = pdf.assign(bucket=pdf["ts"] // gap_ms, play=pdf["is_play"].astype("int64")).groupby("bucket")
-                summary = buckets.agg(start=("ts", "min"), end=("ts", "max"), events=("ts", "size"),
-                                      plays=("play", "sum"))
-                new.extend([int(v) for v in row] for row in summary.itertuples(index=False))
-            periods = _merge_periods(stored + new, gap_ms)
-        watermark = state.getCurrentWatermarkMs()
-        closed = [p for p in periods if watermark > 0 and p[1] + gap_ms <= watermark]
-        still_open = [p for p in periods if not (watermark > 0 and p[1] + gap_ms <= watermark)]
-        rows = [(user, p[0], p[1], p[2], p[3], True, emitted) for p in closed]
-        rows += [(user, p[0], p[1], p[2], p[3], False, emitted) for p in still_open]
-        # The state outlives the user's open periods so the emission number keeps growing.
-        state.update((json.dumps(still_open), emitted))
-        if still_open:
-            state.setTimeoutTimestamp(max(p[1] for p in still_open) + gap_ms)
-        if rows:
-            yield pd.DataFrame(rows, columns=["user_id", "period_start_ms", "period_end_ms", "events", "plays",
-                                              "final", "emitted_batch"])
-    return update
-
-
-def user_sessions_stream(spark: SparkSession, log_root: str, sink: str, checkpoint: str,
-                         lateness: str = "8 days", gap_ms: int = PERIOD_GAP_MS,
+def user_sessions_stream(spark: SparkSession, log_root: str, sink: str, checkpoint: str, gap_ms: int = PERIOD_GAP_MS,
                          max_files_per_trigger: int | None = 32, available_now: bool = True) -> StreamingQuery:
-    """Cut each user's events into activity periods separated by ``gap_ms`` of inactivity.
-
-    Per user, the state holds summaries (start, end, events, plays) of the periods that
-    late rows can still change; a late row may extend, split-fill or bridge periods.  A
-    period is final once the watermark (event time minus ``lateness``) has passed its
-    end plus the gap; it is then emitted as final and leaves the state.  Every update
-    also emits the user's open periods, tagged with a per-user emission number, so the
-    latest emission of each user together with all final periods is the current result.
+    """Summarise each user's events in stretches of ``gap_ms``, from which activity periods are read.
+
+    Two events in one stretch are less than the gap apart, so they always share a period, and a late one only adds to
+    its stretch.
     """
-    stream = _log_stream(spark, log_root, max_files_per_trigger).where(F.col("userId") != "")
-    events = stream.select(F.col("userId").alias("user_id"), "ts", (F.col("page") == "NextSong").alias("is_play"),
-                           epoch_ms_to_timestamp_exact("ts").alias("event_time"))
-    periods = (events.withWatermark("event_time", lateness).groupBy("user_id")
-               .applyInPandasWithState(_sessionize(gap_ms), PERIOD_OUTPUT, PERIOD_STATE, "append",
-                                       GroupStateTimeout.EventTimeTimeout))
-    writer = (periods.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", sink))
+    events = _log_stream(spark, log_root, max_files_per_trigger).where(F.col("userId") != "").select(
+        F.col("userId").alias("user_id"), F.floor(F.col("ts") / gap_ms).alias("stretch"), F.col("ts").alias("start_ms"),
+        F.col("ts").alias("end_ms"), F.lit(1).alias("events"), (F.col("page") == "NextSong").cast("int").alias("plays"))
+    writer = events.writeStream.foreachBatch(totals_writer(sink, **ACTIVITY)).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
 
 
-def read_user_sessions(spark: SparkSession, sink: str) -> DataFrame:
-    """Final periods plus each user's open periods from their latest emission."""
-    rows = spark.read.parquet(sink)
-    latest = rows.groupBy("user_id").agg(F.max("emitted_batch").alias("_latest"))
-    current_open = (rows.where(~F.col("final")).join(latest, "user_id")
-                    .where(F.col("emitted_batch") == F.col("_latest")))
-    current = rows.where(F.col("final")).unionByName(current_open.drop("_latest"))
-    return current.select("user_id", epoch_ms_to_timestamp_exact("period_start_ms").alias("period_start"),
-                          epoch_ms_to_timestamp_exact("period_end_ms").alias("period_end"), "events", "plays")
+def read_user_sessions(spark: SparkSession, sink: str, gap_ms: int = PERIOD_GAP_MS) -> DataFrame:
+    """Activity periods of every user, separated by ``gap_ms`` (that of the stream) without an event."""
+    in_order = Window.partitionBy("user_id").orderBy("stretch")
+    before = F.lag("end_ms").over(in_order)
+    begins = F.when(F.col("start_ms") - before < gap_ms, 0).otherwise(1)
+    stretches = read_totals(spark, sink, **ACTIVITY).withColumn("begins", begins)
+    periods = stretches.withColumn("period", F.sum("begins").over(in_order)).groupBy("user_id", "period").agg(
+        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("events").alias("events"), F.sum("plays").alias("plays"))
+    return periods.select("user_id", epoch_ms_to_timestamp_exact("start_ms").alias("period_start"),
+                          epoch_ms_to_timestamp_exact("end_ms").alias("period_end"), "events", "plays")

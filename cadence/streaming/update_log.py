@@ -1,15 +1,11 @@
-"""An exactly-once, append-only sink for streaming aggregates in update mode.
+"""A sink that keeps each micro-batch of a stream in a folder of its own, ``batch_id=<n>``.
 
-Each micro-batch's changed rows are written to their own folder ``batch_id=<n>``; a
-batch replayed after a failure rewrites only its own folder, so the result is the
-same however often it runs.  Readers take, per key, the row of the latest batch.
-Writes cost the size of the change, not of the whole table.
+A batch replayed after a failure rewrites only its own folder, so the result is the same however often it runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def batch_writer(path: str, fmt: str = "parquet"):
@@ -17,20 +13,3 @@ def batch_writer(path: str, fmt: str = "parquet"):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
     return write
-
-
-def read_batches(spark: SparkSession, path: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Every batch's rows, with ``batch_id``."""
-    reader = spark.read.format(fmt)
-    if schema:
-        reader = reader.schema(schema)
-    return reader.load(path)
-
-
-def latest_rows(spark: SparkSession, path: str, keys: list[str], fmt: str = "parquet") -> DataFrame:
-    """Per key, the row from the latest batch that emitted it (``batch_id`` dropped)."""
-    rows = read_batches(spark, path, fmt=fmt)
-    picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in rows.columns if c not in keys]),
-                                              F.col("batch_id")).alias("_latest"))
-    return picked.select(*keys, "_latest.*").drop("batch_id")
-
