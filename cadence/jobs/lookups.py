@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cadence.jobs.common import table
 from cadence.plans import lookups
 from cadence.session import work_dir
+from cadence.sinks.keyed import KeyedTable
 from cadence.sinks.tables import write_clustered
 
 # Partition key and clustering key of each lookup table, and whether one key can have very many rows.
@@ -75,15 +76,16 @@ def lookup_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_upsert_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the song-user table of every file but the latest, then merge the latest
-    file's lines into it by key and store the merged table."""
+    """Store the song-user table of every file but the latest, then merge the latest file's lines into it by key.
+
+    Only the slices of the titles played that day are written again.
+    """
     raw = _raw(spark, data_dir)
     latest = raw.agg(F.max("file_name")).first()[0]
-    folder = work_dir(spark, "upsert")
-    existing = store_keyed(spark, lookups.song_user_table(raw.where(F.col("file_name") < latest)),
-                           "user_songs", f"{folder}/v1")
-    merged = lookups.merge_song_user_day(existing, raw.where(F.col("file_name") == latest))
-    return store_keyed(spark, merged, "user_songs", f"{folder}/v2")
+    table = KeyedTable(f"{work_dir(spark, 'upsert')}/user_songs", ("song_title",), ("user_id",))
+    table.store(lookups.song_user_table(raw.where(F.col("file_name") < latest)))
+    table.merge(lookups.song_user_table(raw.where(F.col("file_name") == latest)))
+    return table.read(spark)
 
 
 EVENT_TEXT_CAST_SQL = """

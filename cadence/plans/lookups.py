@@ -109,20 +109,6 @@ def song_user_table(raw: DataFrame) -> DataFrame:
     return _song_user_winners(song_user_lines(raw))
 
 
-def merge_song_user_day(existing: DataFrame, new_day_raw: DataFrame) -> DataFrame:
-    """Upsert one new day's lines into an existing song-user table.
-
-    The day's lines are reduced to one winner per key first; existing rows whose key
-    the day carries are removed with an anti join (the day's keys are small next to
-    the table, so adaptive execution can broadcast them), and the winners are added.
-    """
-    incoming = _song_user_winners(song_user_lines(new_day_raw))
-    keys = incoming.select(F.col("song_title").alias("_k_title"), F.col("user_id").alias("_k_user"))
-    kept = existing.join(keys, existing["song_title"].eqNullSafe(keys["_k_title"])
-                         & existing["user_id"].eqNullSafe(keys["_k_user"]), "left_anti")
-    return kept.unionByName(incoming.select(*existing.columns))
-
-
 def lookup_session_item(table: DataFrame, session_id: int | None = None,
                         item_in_session: int | None = None) -> DataFrame:
     """``artist, song_title, song_length`` of one session position (at most one row).
