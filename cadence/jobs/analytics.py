@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.jobs.common import scratch_database, table, tables
-from cadence.plans import approx, audits, bikeshare, subscriptions
+from cadence.plans import approx, audits, bikeshare, listening, recommendations, subscriptions
 from cadence.sinks.tables import create_table_as
 
+NEW_YEAR_2026_MS = 1_767_225_600_000
+
 
 def station_traffic_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the station traffic result and store it as a new table."""
@@ -67,6 +69,26 @@ def user_level_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.user_level_timeline(table(spark, data_dir, "log_events"))
 
 
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often bikes were moved between two stations without a trip."""
+    return bikeshare.bike_relocations(table(spark, data_dir, "bike_trips"))
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, the share of song plays that directly follow a Home page or another play."""
+    return listening.session_funnel(table(spark, data_dir, "log_events"))
+
+
+def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new listeners play again in each week after."""
+    return listening.listener_retention(table(spark, data_dir, "log_events"))
+
+
+def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten songs that each listener hasn't played yet, learned from plays before 2026."""
+    return recommendations.recommend_songs(table(spark, data_dir, "log_events"), until_ms=NEW_YEAR_2026_MS)
+
+
 def approx_distinct_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct listeners per song title."""
     return approx.distinct_listeners(table(spark, data_dir, "log_events"))
@@ -160,3 +182,30 @@ SELECT user_id, CAST(run_number AS BIGINT) AS run_number, level, MIN(ts) AS firs
        COUNT(*) AS events
 FROM r GROUP BY user_id, run_number, level
 """
+
+BIKE_RELOCATIONS_SQL = """
+SELECT moved_from_id, moved_to_id, COUNT(*) AS moves
+FROM (SELECT LAG(to_station_id) OVER (PARTITION BY bikeid ORDER BY start_time, trip_id) AS moved_from_id, from_station_id AS moved_to_id
+      FROM bike_trips)
+WHERE moved_from_id <> moved_to_id GROUP BY ALL
+"""
+
+SESSION_FUNNEL_SQL = """
+WITH e AS (SELECT DISTINCT * EXCLUDE source_file FROM log_events),
+f AS (SELECT sessionId, userId, page = 'NextSong' AS play,
+             LAG(page) OVER (PARTITION BY sessionId, userId ORDER BY ts, itemInSession, page) IN ('Home', 'NextSong') AS follows FROM e)
+SELECT sessionId AS session_id, userId AS user_id, COUNT(*) FILTER (WHERE play) AS plays,
+       COUNT(*) FILTER (WHERE play AND follows) AS following_plays, following_plays / NULLIF(plays, 0) AS share
+FROM f GROUP BY ALL
+"""
+
+LISTENER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT userId, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week
+           FROM log_events WHERE page = 'NextSong' AND userId <> ''),
+c AS (SELECT userId, MIN(week) AS cohort_week FROM a GROUP BY userId),
+s AS (SELECT cohort_week, COUNT(*) AS cohort_size FROM c GROUP BY cohort_week),
+w AS (SELECT cohort_week, cohort_size, CAST(UNNEST(range(0, (SELECT MAX(week) FROM a) - cohort_week + 1, 7)) AS INTEGER) AS days FROM s)
+SELECT cohort_week, days // 7 AS weeks_later, cohort_size,
+       (SELECT COUNT(*) FROM a JOIN c USING (userId) WHERE c.cohort_week = w.cohort_week AND a.week = w.cohort_week + w.days) AS listeners
+FROM w
+"""

@@ -8,6 +8,7 @@ filter on that column is applied before any file is opened.
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,10 @@ from cadence.plans.bikeshare import station_traffic
 from cadence.session import configure
 from cadence.sinks.files import sink_csv_quoted, sink_json
 from cadence.sinks.tables import (
-    clustered, create_database, create_table, drop_table, insert_select,
+    clustered, create_database, create_table, drop_table, insert_select, stage_replace,
 )
 from cadence.sources.files import (
-    scan_csv_directory, scan_csv_month, scan_csv_typed, scan_json_auto, scan_json_backfill,
+    scan_csv_directory, scan_csv_month, scan_csv_typed, scan_json_auto, scan_json_backfill, scan_json_paths,
 )
 
 # Lake zone folders, as (entity, zone).
@@ -211,7 +212,7 @@ def register_strict_json_table(spark: SparkSession, database: str, name: str, lo
     """Register ``database.name`` over existing JSON-lines files so that declared columns
     match keys regardless of case and a malformed line fails the read.
 
-    JSON tables match keys case-sensitively, so the table is a view over a strict,
+    A table that is already registered stays as it is.  JSON tables match keys case-sensitively, so the table is a view over a strict,
     case-folding parse of the files (see ``scan_json_strict``).
     """
     configure(spark)
@@ -223,10 +224,34 @@ def register_strict_json_table(spark: SparkSession, database: str, name: str, lo
         cols.append(f"CASE WHEN {v} IS NULL THEN CAST(NULL AS {t}) ELSE coalesce(try_cast({v} AS {t}), "
                     f"CAST(raise_error(concat('{f.name}: cannot load ', {v})) AS {t})) END AS `{f.name}`")
     spark.sql(f"""
-        CREATE OR REPLACE VIEW `{database}`.`{name}` AS
+        CREATE VIEW IF NOT EXISTS `{database}`.`{name}` AS
         SELECT {', '.join(cols)}
         FROM (SELECT transform_keys(from_json(value, 'map<string,string>', map('mode', 'FAILFAST')),
                                     (k, v) -> lower(k)) AS m
               FROM text.`{location}` WHERE trim(value) <> '')""")
     return spark.table(f"`{database}`.`{name}`")
 
+
+def register_lake_tables(spark: SparkSession, root: str, database: str, database_location: str | None = None) -> dict[str, DataFrame]:
+    """Register the sensor lake's declared tables over the JSON lines of their zones and return them by name."""
+    return {name: register_strict_json_table(spark, database, name, zone_path(root, name), schema, database_location)
+            for name, schema in schemas.LAKE_TABLES.items()}
+
+
+def read_json_paths(spark: SparkSession, path: str) -> list[str]:
+    """The paths in a file of the form ``{"jsonpaths": ["$.artist", "$['auth']", ...]}``."""
+    return json.loads(spark.read.text(path, wholetext=True).first().value)["jsonpaths"]
+
+
+def stage_events_by_paths(spark: SparkSession, log_path: str, paths_file: str, database: str, location: str | None = None) -> DataFrame:
+    """Empty the warehouse's event staging table and load the log files through a file of JSON paths.
+
+    The first path fills the first column, and so on, whatever their names.  A key that a line lacks gives NULL; a malformed
+    line, or a value that doesn't fit its column, fails the load.
+    """
+    configure(spark)
+    table = f"{database}.staging_events"
+    create_database(spark, database, location)
+    create_table(spark, table, schemas.STAGING_EVENTS, if_not_exists=True)
+    stage_replace(spark, table, scan_json_paths(spark, log_path, read_json_paths(spark, paths_file), schemas.STAGING_EVENTS))
+    return spark.table(table)

@@ -109,8 +109,13 @@ def row_count_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of the hourly star's declared constraints; reports without failing."""
-    return constraint_violations(_star_frames(spark, data_dir), pipelines.HOURLY_CONSTRAINTS)
+    """Violations of the hourly star's declared constraints; reports without failing.
+
+    The fact is joined and stored once; each rule then reads the columns it needs.
+    """
+    star = _star_frames(spark, data_dir)
+    fact = materialize(spark, star["songplays"], "songplays")
+    return constraint_violations(star | {"songplays": fact, "time": hourly.time(fact)}, pipelines.HOURLY_CONSTRAINTS)
 
 
 # Hourly star in SQL over the raw tables.  Truncation toward zero is trunc(); DuckDB's

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.session import checkpoint_root
@@ -133,3 +133,13 @@ def station_hourly_balance(trips: DataFrame) -> DataFrame:
     per_hour = departures.unionByName(arrivals).groupBy("station_id", "hour_start").agg(
         F.sum("d").cast("bigint").alias("departures"), F.sum("a").cast("bigint").alias("arrivals"))
     return per_hour.withColumn("net_flow", F.col("arrivals") - F.col("departures"))
+
+
+def bike_relocations(trips: DataFrame) -> DataFrame:
+    """How often bikes were moved between two stations without a trip: ``moved_from_id``, ``moved_to_id`` and ``moves``.
+
+    A bike that starts a trip elsewhere than its trip before ended was moved in between.
+    """
+    before = F.lag("to_station_id").over(Window.partitionBy("bikeid").orderBy("start_time", "trip_id"))
+    starts = trips.select(before.alias("moved_from_id"), F.col("from_station_id").alias("moved_to_id"))
+    return starts.filter("moved_from_id <> moved_to_id").groupBy("moved_from_id", "moved_to_id").agg(F.count("*").alias("moves"))

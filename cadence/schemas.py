@@ -93,6 +93,17 @@ CUSTOMER = _schema(
 ACCELEROMETER = _schema(("user", S), ("timeStamp", L), ("x", D), ("y", D), ("z", D))
 # The accelerometer landing table as declared: lower-case timestamp, 32-bit floats.
 ACCELEROMETER_LANDING_TABLE = _schema(("user", S), ("timestamp", L), ("x", F), ("y", F), ("z", F))
+# The lake's declared tables, with lower-case columns.
+CUSTOMER_TABLE = _schema(
+    ("customername", S), ("email", S), ("phone", S), ("birthday", S), ("serialnumber", S), ("registrationdate", L),
+    ("lastupdatedate", L), ("sharewithresearchasofdate", L), ("sharewithpublicasofdate", L),
+)
+STEP_TRAINER_TABLE = _schema(("sensorreadingtime", L), ("serialnumber", S), ("distancefromobject", I))
+LAKE_TABLES = {
+    "customer_landing": CUSTOMER_TABLE, "customer_trusted": CUSTOMER_TABLE, "customers_curated": CUSTOMER_TABLE,
+    "accelerometer_landing": ACCELEROMETER_LANDING_TABLE, "accelerometer_trusted": ACCELEROMETER_LANDING_TABLE,
+    "step_trainer_trusted": STEP_TRAINER_TABLE,
+}
 STEP_TRAINER = _schema(("sensorReadingTime", L), ("serialNumber", S), ("distanceFromObject", L))
 MACHINE_LEARNING = _schema(
     ("sensorReadingTime", L), ("serialNumber", S), ("distanceFromObject", L),

@@ -21,6 +21,7 @@ from cadence import schemas
 from cadence.functions.time import epoch_ms_to_date, epoch_ms_to_timestamp, epoch_ms_to_timestamp_exact
 from cadence.operators.bags import COPIES, count_by_key
 from cadence.operators.filters import filter_song_plays
+from cadence.operators.numbering import number_rows
 from cadence.plans import lake, warehouse
 from cadence.session import configure
 from cadence.streaming.ingest import file_stream, run_available
@@ -41,31 +42,14 @@ def _log_stream(spark: SparkSession, log_root: str, max_files: int | None) -> Da
     return file_stream(spark, log_root, schemas.RAW_LOG_EVENT, "json", "source_file", max_files)
 
 
-# Identity values of streamed fact rows: batch id, task partition and row position are
-# packed into one bigint (20, 16 and 27 bits), so values are unique across batches and
-# restarts without any coordination.
-_BATCH_BITS, _PARTITION_BITS, _ROW_BITS = 20, 16, 27
-
-
-def _batch_row_id(batch_id: int):
-    if batch_id >= 1 << _BATCH_BITS:
-        raise OverflowError("too many batches for the play id layout")
-    mono = F.monotonically_increasing_id()
-    partition = F.shiftrightunsigned(mono, 33)
-    row = mono.bitwiseAND((1 << 33) - 1)
-    packed = (F.lit(batch_id << (_PARTITION_BITS + _ROW_BITS)) + F.shiftleft(partition, _ROW_BITS) + row + 1)
-    return (F.when((partition >= 1 << _PARTITION_BITS) | (row >= 1 << _ROW_BITS),
-                   F.raise_error(F.lit("batch too large for the play id layout")).cast("bigint"))
-            .otherwise(packed))
-
-
 def songplays_stream(spark: SparkSession, log_root: str, songs: DataFrame, sink: str, checkpoint: str,
                      max_files_per_trigger: int | None = 32, available_now: bool = True) -> StreamingQuery:
     """Append warehouse fact rows for newly arrived log files.
 
     The fixed song catalogue is joined to each micro-batch of plays (a stream-static
-    left join); each batch is written to its own folder of the fact table with
-    ``songplay_id`` values derived from the batch id.
+    left join); each batch is written to its own folder of the fact table.  ``songplay_id``
+    runs from 1 without gaps: a batch goes on from the number of rows before it, which
+    also holds when it is repeated.
     """
     events = warehouse.staging_events(_log_stream(spark, log_root, max_files_per_trigger))
     catalogue = warehouse.staging_songs(songs).select(
@@ -78,7 +62,12 @@ def songplays_stream(spark: SparkSession, log_root: str, songs: DataFrame, sink:
     write = batch_writer(sink)
 
     def write_with_ids(batch: DataFrame, batch_id: int) -> None:
-        write(batch.select(_batch_row_id(batch_id).alias("songplay_id"), *facts.columns), batch_id)
+        earlier = 0
+        if batch_id:
+            stored = batch.sparkSession.read.schema(f"{schemas.ddl(schemas.SONGPLAYS)}, batch_id BIGINT").parquet(sink)
+            earlier = stored.filter(F.col("batch_id") < batch_id).count()
+        numbered = number_rows(batch, [F.col("start_time"), F.col("session_id")], "songplay_id", first=earlier + 1)
+        write(numbered.select("songplay_id", *facts.columns), batch_id)
 
     writer = facts.writeStream.foreachBatch(write_with_ids).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)

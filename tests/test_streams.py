@@ -100,3 +100,13 @@ def test_pairs_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
     assert pairs("steps_first", [("steps", steps), ("readings", readings)]) == expected
     assert pairs("readings_first", [("readings", readings[::-1]), ("steps", steps[::-1])]) == expected
     assert pairs("mixed", [("steps", steps[:1]), ("readings", readings[1:]), ("steps", steps[1:]), ("readings", readings[:1])]) == expected
+
+
+def test_play_ids_run_on_over_batches_and_restarts(spark, tmp_path):
+    inbox, sink = Inbox(tmp_path / "logs"), str(tmp_path / "plays")
+    songs = spark.createDataFrame([(1, "AR1", None, None, "", "Ada", "SO1", "One", 200.0, 0)], schemas.RAW_SONG)
+    for day in range(3):
+        inbox.land(*(event(day * DAY + second) for second in range(day * 2)), event(day * DAY, page="Home"))
+        inbox.land(event(day * DAY))
+        streams.songplays_stream(spark, str(inbox.root), songs, sink, str(tmp_path / "checkpoint"), max_files_per_trigger=1)
+    assert sorted(row.songplay_id for row in streams.read_songplays(spark, sink).collect()) == list(range(1, 10))
