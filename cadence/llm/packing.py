@@ -36,7 +36,7 @@ class WordTokenizer:
     Each distinct word is encoded once and remembered; when the memory is full, it begins anew.
     """
 
-    def __init__(self, vocabulary: str, most_words: int = 500_000):
+    def __init__(self, vocabulary: str, most_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)

@@ -20,20 +20,18 @@ from cadence.llm.numbering import stored
 #: Queries in a block: each task holds one block of them, and scores of it and as many vectors.
 QUERY_BLOCK = 2048
 VECTOR_BLOCK = 2048
-#: Components are clipped to this size, so that sums of products stay exact in 64 bits.
-LARGEST = float(1 << 22)
 
 
 def quantised(vectors: DataFrame, scale: float = 256.0) -> DataFrame:
     """``vec_id`` and ``terms``, the components times ``scale`` rounded down to whole numbers.
 
-    Rows whose vector is null, or holds a null, infinite or undefined component, are left out.
+    Rows without an id, and rows whose vector is null or holds a null, infinite or undefined component, are left out.
     """
     def whole(x):
-        return F.greatest(F.least(F.floor(x.cast("double") * scale).cast("double"), F.lit(LARGEST)), F.lit(-LARGEST)).cast("int")
+        return F.floor(x.cast("double") * scale)
     def finite(x):
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    return (vectors.filter(F.col("embedding").isNotNull() & F.forall("embedding", finite))
+    return (vectors.filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.forall("embedding", finite))
             .select(F.col("vec_id").cast("long"), F.transform("embedding", whole).alias("terms")))
 
 
@@ -47,7 +45,13 @@ def _matrix(terms: pa.ListArray) -> np.ndarray:
 
 
 def scores_of(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Inner products of all queries and vectors (both by term, then number), added up term by term."""
+    """Inner products of all queries and vectors (both by term, then number), added up term by term.
+
+    Components so large that a sum might not fit 64 bits are an error.
+    """
+    sizes = [np.abs(side.astype(float)).max(axis=1, initial=0) for side in (queries, vectors)]
+    if sum(a * b for a, b in zip(*sizes, strict=False)) >= 2.0 ** 62:
+        raise OverflowError("components are too large for exact scores")
     scores = np.zeros((queries.shape[1], vectors.shape[1]), np.int64)
     for weights, values in zip(queries, vectors, strict=False):
         posting, asking = np.flatnonzero(values), np.flatnonzero(weights)
@@ -71,7 +75,9 @@ class _Best:
         order = np.argsort(ids, kind="stable")
         ids, scores = ids[order], scores_of(self.queries, vectors[:, order])
         own = self.ids[:, None] == ids[None, :]
-        key = scores * len(ids) + np.arange(len(ids))[::-1]
+        # Scores too large to be packed with a place are replaced by their order.
+        level = scores if np.abs(scores).max(initial=0) < 1 << 48 else np.unique(scores, return_inverse=True)[1].reshape(scores.shape)
+        key = level * len(ids) + np.arange(len(ids))[::-1]
         key[own] = np.iinfo(np.int64).min
         take = min(self.k, len(ids))
         best = np.argpartition(key, len(ids) - take, axis=1)[:, len(ids) - take:]

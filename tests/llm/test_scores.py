@@ -8,10 +8,11 @@ from llm.brute_force import unigram
 from llm.texts import prose, table
 
 
-def test_top_scores_equal_a_full_matrix_product(spark):
+@pytest.mark.parametrize("size", [1.0, 30_000.0])
+def test_top_scores_equal_a_full_matrix_product(spark, size):
     r = np.random.default_rng(1)
-    vectors = {i: np.round(r.standard_normal(8), 1).tolist() for i in range(300)}
-    odd = [(900, None), (901, [1.0, None]), (902, [float("nan")] * 8), (903, [float("inf")] * 8)]
+    vectors = {i: (np.round(r.standard_normal(8), 1) * size).tolist() for i in range(300)}
+    odd = [(None, [9.0] * 8), (900, None), (901, [1.0, None]), (902, [float("nan")] * 8), (903, [float("inf")] * 8)]
     rows = spark.createDataFrame([*vectors.items(), *odd], "vec_id long, embedding array<float>")
     terms = vector_search.quantised(rows)
     found = vector_search.top_k(terms, terms.filter("vec_id % 50 = 0")).collect()
@@ -22,6 +23,11 @@ def test_top_scores_equal_a_full_matrix_product(spark):
     assert vector_search.top_k(terms.limit(0), terms).count() == 0
 
 
+def test_scores_beyond_64_bits_are_an_error():
+    with pytest.raises(OverflowError):
+        vector_search.scores_of(np.full((2, 1), 1 << 31), np.full((2, 3), 1 << 31))
+
+
 def _byte_score(texts: list[str], learned: list[str]) -> float:
     """Log-probability of texts when every byte is drawn by itself."""
     counts = np.bincount(np.frombuffer("\0".join(learned).encode(), np.uint8), minlength=256) + 0.5
