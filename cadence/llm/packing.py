@@ -41,26 +41,34 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.most_words, self.known = most_words, {}
+        normalizer = self.tokenizer.normalizer
+        self.folds_case = normalizer is not None and normalizer.normalize_str("AZÀÞ") == "azàþ"
+        self.most_words, self.known = most_words, {"": b""}
 
     def ids(self, text: str) -> bytes:
         words = text.split()
         unknown = set(words).difference(self.known)
         if len(unknown) + len(self.known) > self.most_words:
-            self.known, unknown = {}, set(words)
+            self.known, unknown = {"": b""}, set(words)
         if unknown:
             self._learn(unknown)
         return b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, words: set[str]) -> None:
-        # Punctuation after a letter or digit begins a new token, so "word." is "word" and ".".
-        ending = {word: core for word in words if (core := word.rstrip(_PUNCTUATION))[-1:].isalnum() and core != word}
-        whole = words.difference(ending).union(ending.values(), (word[len(core):] for word, core in ending.items()))
-        for part in batched(whole.difference(self.known), 1000):
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(list(part), add_special_tokens=False), strict=True):
+        # Punctuation after a letter or digit begins a new token, so "Word." is "word" and "." where case doesn't count.
+        parts = {}
+        for word in words:
+            core = word.rstrip(_PUNCTUATION)
+            core = core if core[-1:].isalnum() else word
+            plain = core.lower() if self.folds_case and max(core) < "\u0100" else core
+            if plain != word:
+                parts[word] = plain, word[len(core):]
+        whole = words.difference(parts).union(*parts.values()).difference(self.known)
+        for batch in batched(whole, 1000):
+            for word, found in zip(batch, self.tokenizer.encode_batch_fast(list(batch), add_special_tokens=False), strict=True):
                 self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        for word, core in ending.items():
-            self.known[word] = self.known[core] + self.known[word[len(core):]]
+        for word, (plain, ending) in parts.items():
+            self.known[word] = self.known[plain] + self.known[ending]
 
 
 @lru_cache(maxsize=1)
