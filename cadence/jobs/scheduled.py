@@ -63,6 +63,21 @@ def _write_by_date(df: DataFrame, path: str, required: str | None = None) -> Non
         raise DataQualityError(f"{counted.get['nulls']} null values in {required}")
 
 
+def _publish(spark: SparkSession, table: str, places: dict[date, str], empty: set[date]) -> None:
+    """Point the partitions of dates to their new folders, and take out those of dates without rows."""
+    def part(day: date) -> str:
+        return f"PARTITION (`{RUN_DATE}` = DATE '{day}')"
+
+    known = {date.fromisoformat(row[0].split("=")[1]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for day in sorted(known & set(places)):
+        spark.sql(f"ALTER TABLE {table} {part(day)} SET LOCATION '{places[day]}'")
+    new, gone = sorted(set(places) - known), sorted(known & empty)
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD " + " ".join(f"{part(day)} LOCATION '{places[day]}'" for day in new))
+    if gone:
+        spark.sql(f"ALTER TABLE {table} DROP " + ", ".join(map(part, gone)))
+
+
 def load_dates(spark: SparkSession, log_root: str, song_path: str, database: str, location: str,
                first: date, last: date | None = None) -> DataFrame:
     """Load the log files dated ``first`` to ``last`` (default: one day) and return the fact table.
@@ -88,13 +103,7 @@ def load_dates(spark: SparkSession, log_root: str, song_path: str, database: str
         _write_by_date(hourly.users(events, (RUN_DATE,)), f"{run}/user_rows", "level")
         stored = spark.read.schema(facts.schema).parquet(f"{run}/songplays")
         _write_by_date(hourly.time(stored, (RUN_DATE,)), f"{run}/time")
-    for day in (first + timedelta(days=n) for n in range((last - first).days + 1)):
-        for name in BY_DATE:
-            table, part = f"`{database}`.`{name}`", f"PARTITION (`{RUN_DATE}` = DATE '{day}')"
-            if day in played:
-                place = f"{run}/{name}/{RUN_DATE}={day}"
-                spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {part} LOCATION '{place}'")
-                spark.sql(f"ALTER TABLE {table} {part} SET LOCATION '{place}'")
-            else:
-                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {part}")
+    days = {first + timedelta(days=n) for n in range((last - first).days + 1)}
+    for name in BY_DATE:
+        _publish(spark, f"`{database}`.`{name}`", {day: f"{run}/{name}/{RUN_DATE}={day}" for day in played}, days - played)
     return spark.table(f"{database}.songplays")
