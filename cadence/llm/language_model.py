@@ -1,338 +1,330 @@
-"""Log-probability of whole texts by logistic mixing of hashed-context bit predictors.
+"""Log-probability of whole texts by online logistic mixing of hashed-context bit predictors.
 
-A text is coded byte by byte.  The 63 most common bytes have a code of six bits each; any other byte is an
-escape code and a draw from the rest.  For every bit there are four predictors, of which three know the bytes just
-before and one the word so far: for every context seen in training it is kept how often the bit was 1.  Their
-log-odds are added with weights that depend on the bit's place and on whether the longest context is known.
-While a text is coded its own correction to the weights is learned from the part already coded.
+A text is coded byte by byte and each byte bit by bit.  Every bit has three predictors: two know the bytes just before, one
+the word so far.  A predictor's opinion is the log-odds of the counts that its context has in all training texts.  Opinions
+are added with weights chosen by what is known about the word, and each text refines the weights as it is coded: after every
+part of ``PART`` bytes they follow the slope of that part's likelihood.
 
-A plain unigram model over words serves as a base for comparison; it counts all training words exactly.
+Counts stay distributed.  Texts are packed into blocks of bounded size.  A block sends each of its distinct *cells* (a context
+and the byte after it) once, with how often its training texts have it, to the shard that owns the context.  The shard adds up
+what all blocks sent and answers each of them with the cells' log-odds, and the block is scored with these answers.  So neither
+the driver nor any task holds the corpus's contexts, and no count is left out.
+
+A plain unigram model over words serves as a base for comparison.  Its exact counts come from the same exchange: a word occurs
+as often as white space or a text's end follows the context of the whole word.
 """
 
 from __future__ import annotations
 
-import pickle
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.numbering import stored
-from cadence.llm.text import LOWER, NON_SPACE, blocks, text_buffer, word_prefixes, words_of
-
-#: Bytes before a place that the first predictors know; the last one knows the word's bytes up to there.
-KNOWN_BYTES = (2, 3, 4)
-ORDERS = len(KNOWN_BYTES) + 1
-CODE_BITS = 6
-ESCAPE = (1 << CODE_BITS) - 1
-#: Log-odds are stored as whole sixteenths.
+from cadence.llm.text import LOWER, NON_SPACE, blocks, text_buffer, word_prefixes
+
+#: Bytes before a place that the first predictors know; the last predictor knows the word's bytes up to there.
+KNOWN_BYTES = (2, 4)
+PREDICTORS = len(KNOWN_BYTES) + 1
+WORD = PREDICTORS - 1
+#: Stands before and after every text; UTF-8 never has this byte.
+END = 255
+IN_WORD = NON_SPACE & (np.arange(256) != END)
+#: Log-odds are sent as whole sixteenths.
 STEPS = 16.0
-#: Bytes of a text after which its correction is learned for the first time; each further part is twice as long.
-FIRST_PART = 256
-#: A correction is the slope of the part's log-likelihood over its usual curvature, which is so much for a byte and for all that
-#: was learned before.
-CURVATURE = 12.0
-INERTIA = 3000.0
+#: Added to both counts of a bit before taking their log-odds.
+UNSEEN = 0.1
+#: Weights that every text starts with, by how many of the two longer contexts were seen in training.
+START_WEIGHTS = np.array([[1.0, 0.0, 0.0], [0.1, 0.7, 0.0], [0.0, 0.6, 0.3]], np.float32)
+#: Bytes of a text between two refinements of its weights.
+PART = 128
+#: A refinement is the mean slope over all that the text has shown so far and this many bytes without any.
+INERTIA = 300.0
+#: No bit is held for surer than these log-odds.
+SUREST = 10.0
+#: Bytes of text whose contexts one numpy pass finds, and places that one pass scores.
+PASS_BYTES, PASS_PLACES = 2 << 20, 1 << 15
 
 
 def _spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased bytes with zeros before and after each text; where each starts, and its length with one end."""
+    """Lower-cased bytes with ends around each text; where each text starts, and its length with one end."""
     data, bounds = text_buffer(texts)
-    lengths = np.diff(bounds)
-    starts = bounds[:-1] + ORDERS * np.arange(1, len(bounds))
-    out = np.zeros(len(data) + ORDERS * (len(lengths) + 1), np.uint8)
+    gap, lengths = max(KNOWN_BYTES), np.diff(bounds)
+    starts = bounds[:-1] + gap * np.arange(1, len(bounds))
+    out = np.full(len(data) + gap * (len(lengths) + 1), END, np.uint8)
     out[np.arange(len(data)) + np.repeat(starts - bounds[:-1], lengths)] = LOWER[data]
     return out, starts, lengths + 1
 
 
-def _contexts(data: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
-    """For each predictor a hash of the context of each place; the last eight bits are zero."""
-    contexts, window = [], np.zeros(len(at), np.uint64)
-    for back in range(max(KNOWN_BYTES)):
-        window = window | (data[at - back - 1].astype(np.uint64) << np.uint64(8 * back))
-        if back + 1 in KNOWN_BYTES:
-            contexts.append((window | np.uint64((back + 1) << 32)) * np.uint64(0x9E3779B97F4A7C15))
-    contexts.append(word_prefixes(data, NON_SPACE & (np.arange(256) > 0))[at])
-    return [c & ~np.uint64(255) for c in contexts]
-
-
-def _coded_places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of runs that start at ``starts``, one run after the other."""
     return np.arange(int(lengths.sum())) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
-@dataclass
-class ContextTable:
-    """The log-odds of every context, found by its whole hash; there are more slots than contexts."""
-
-    keys: np.ndarray
-    rows: np.ndarray
-    odds: np.ndarray
-
-    @classmethod
-    def of(cls, contexts: np.ndarray, row: np.ndarray, odds: np.ndarray) -> ContextTable:
-        """Of distinct contexts and the row of ``odds`` of each, which isn't 0."""
-        bits = max(1, int(1.4 * len(contexts)).bit_length())
-        keys, rows = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.int32)
-        at = (contexts >> np.uint64(64 - bits)).astype(np.int64)
-        while len(contexts):
-            free = rows[at] == 0
-            keys[at[free]], rows[at[free]] = contexts[free], row[free]
-            # Contexts whose slot is another's go on to the next one.
-            left = keys[at] != contexts
-            contexts, row, at = contexts[left], row[left], (at[left] + 1) & (len(keys) - 1)
-        return cls(keys, rows, odds)
-
-    def find(self, contexts: np.ndarray) -> np.ndarray:
-        """The index of each context's first cell in ``odds``; unknown contexts have the first row, of zeros."""
-        at = (contexts >> np.uint64(65 - len(self.keys).bit_length())).astype(np.int64)
-        found = self.rows[at]
-        left = np.flatnonzero((found != 0) & (self.keys[at] != contexts))
-        at = at[left]
-        while len(left):
-            at = (at + 1) & (len(self.keys) - 1)
-            row = self.rows[at]
-            done = (row == 0) | (self.keys[at] == contexts[left])
-            found[left[done]] = row[done]
-            left, at = left[~done], at[~done]
-        return found.astype(np.int64) << CODE_BITS
-
-
-@dataclass
-class ContextMixer:
-    """Trained table and weights."""
-
-    codes: np.ndarray
-    rest: np.ndarray
-    table: ContextTable
-    weights: np.ndarray
-
-    def _inputs(self, slots: list[np.ndarray], code: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-        node = (code >> (CODE_BITS - level)) | (1 << level)
-        return np.stack([self.table.odds[s + node] for s in slots]), (code >> (CODE_BITS - 1 - level)) & 1
-
-    def log10_probability(self, texts: pa.Array) -> np.ndarray:
-        """Of each text and its end."""
-        data, starts, lengths = _spaced(texts)
-        total, nats = np.zeros(len(lengths)), np.zeros(len(lengths))
-        own = np.zeros((ORDERS, len(lengths)), np.float32)
-        offset, every = np.cumsum(lengths) - lengths, [self.table.find(c) for c in _contexts(data, _coded_places(starts, lengths))]
-        done, size = 0, FIRST_PART
-        while (live := np.flatnonzero(lengths > done)).size:
-            part = np.minimum(lengths[live] - done, size)
-            first = np.cumsum(part) - part
-            at = _coded_places(starts[live] + done, part)
-            code, place = self.codes[data[at]].astype(np.int64), _coded_places(offset[live] + done, part)
-            slots = [s[place] for s in every]
-            cost, slope = np.zeros(len(at), np.float32), np.zeros((ORDERS, len(live)), np.float32)
-            extra = np.repeat(own[:, live], part, axis=1)
-            for level in range(CODE_BITS):
-                stored_odds, bit = self._inputs(slots, code, level)
-                odds = stored_odds.astype(np.float32)
-                known = (stored_odds[-1] != 0).astype(np.int8)
-                mixed = np.zeros(len(at), np.float32)
-                for k in range(ORDERS):
-                    mixed += (self.weights[level, :, k].astype(np.float32)[known] + extra[k]) * odds[k]
-                sign = (1 - 2 * bit).astype(np.float32)
-                wrong = np.exp(np.clip(mixed * sign, -30, 30))
-                cost += np.log1p(wrong)
-                error = -sign * (wrong / (1 + wrong))
-                for k in range(ORDERS):
-                    slope[k] += np.add.reduceat(error * odds[k], first)
-            nats[live] = np.add.reduceat(cost + self.rest[data[at]], first)
-            total[live] += nats[live]
-            own[:, live] += slope / (STEPS * STEPS * (CURVATURE * part + INERTIA)).astype(np.float32)
-            done, size = done + size, size * 2
-        return -total / np.log(10)
-
-
-def _cells(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each predictor, every context with a byte that follows it (the last eight bits), and how often it does."""
-    data, starts, lengths = _spaced(texts)
-    at = _coded_places(starts, lengths)
-    for contexts in _contexts(data, at):
-        yield np.unique(contexts | data[at], return_counts=True)
-
-
-def _context_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of all of ``docs`` in order, and their counts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, block_bytes=4 << 20):
-            for cell, n in _cells(block.column("text")):
-                yield pa.record_batch({"cell": cell.view(np.int64), "n": n.astype(np.int64)})
-
-    counts = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    cell, n = counts.column("cell").to_numpy().view(np.uint64), counts.column("n").to_numpy()
-    order = np.argsort(cell)
-    return cell[order], n[order]
-
-
-def _context_table(cell: np.ndarray, n: np.ndarray, codes: np.ndarray, rows_at_once: int = 1 << 16) -> ContextTable:
-    """From the cells in order.  Contexts with one and the same byte after them, equally often, share a row."""
-    context, code = cell & ~np.uint64(255), codes[(cell & np.uint64(255)).astype(np.int64)].astype(np.int64)
-    first = np.flatnonzero(np.append(True, context[1:] != context[:-1])[:len(context)])
-    size = np.diff(np.append(first, len(cell)))
-    single = size == 1
-    shared, which = np.unique((n[first[single]] << CODE_BITS) | code[first[single]], return_inverse=True)
-    row = np.zeros(len(first), np.int32)
-    row[single] = 1 + which
-    row[~single] = 1 + len(shared) + np.arange(int((~single).sum()))
-    odds = np.zeros((1 + len(shared) + int((~single).sum()), 1 << CODE_BITS), np.int8)
-    counts = np.zeros((len(shared), 1 << CODE_BITS))
-    counts[np.arange(len(shared)), shared & ESCAPE] = shared >> CODE_BITS
-    odds[1:1 + len(shared)] = _log_odds(counts).reshape(counts.shape)
-    several = np.repeat(~single, size)
-    place, code, n = np.repeat(np.arange(int((~single).sum())), size[~single]), code[several], n[several]
-    for low in range(0, int((~single).sum()), rows_at_once):
-        part = slice(*np.searchsorted(place, [low, low + rows_at_once]))
-        high = min(low + rows_at_once, int((~single).sum()))
-        counts = np.bincount(((place[part] - low) << CODE_BITS) | code[part], n[part], (high - low) << CODE_BITS)
-        odds[1 + len(shared) + low:1 + len(shared) + high] = _log_odds(counts).reshape(high - low, -1)
-    return ContextTable.of(context[first], row, odds.ravel())
-
-
-def _without(cell: np.ndarray, n: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The cells whose contexts occur in ``texts``, less the counts of these texts themselves."""
-    n, wanted = n.copy(), np.zeros(len(cell), bool)
-    for own, times in _cells(texts):
-        at = np.minimum(np.searchsorted(cell, own), len(cell) - 1)
-        same = cell[at] == own
-        n[at[same]] -= times[same]
-        contexts = np.unique(own & ~np.uint64(255))
-        low, high = np.searchsorted(cell, contexts), np.searchsorted(cell, contexts | np.uint64(255), side="right")
-        wanted[np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange(int((high - low).sum()))] = True
-    return cell[wanted & (n > 0)], n[wanted & (n > 0)]
-
-
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """From counts by slot and code, the log-odds of every node of the slot's code tree."""
-    counts = counts.reshape(-1, 1 << CODE_BITS).astype(np.float32)
-    out = np.zeros(counts.shape, np.int8)
-    for level in reversed(range(CODE_BITS)):
-        pairs = counts.reshape(len(counts), -1, 2)
-        odds = np.log((pairs[:, :, 1] + 0.3) / (pairs[:, :, 0] + 0.3))
-        out[:, 1 << level:2 << level] = np.clip(np.rint(odds * STEPS), -127, 127)
-        counts = pairs.sum(axis=2)
-    return out.ravel()
-
-
-def fit_mixer(docs: DataFrame, sample_texts: int = 512, sample_chars: int = 8192) -> ContextMixer:
-    """Learn from all of ``docs`` (``doc_id``, ``text``).
-
-    Bytes and contexts are counted over every text in whole, and the table grows with the contexts.  Only the weights,
-    whose number is fixed, are fitted on a sample: at most ``sample_texts`` texts, told by a hash of id and text, with
-    at most ``sample_chars`` characters each.  For that, the sample's own counts are taken off.
+def _cells(data: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
+    """For each predictor, a hash of the context of each place with the place's byte as its last eight bits."""
+    window = np.zeros(len(data), np.uint64)
+    for back in range(1, max(KNOWN_BYTES) + 1):
+        window[back:] |= data[:-back].astype(np.uint64) << np.uint64(8 * back - 8)
+        if back in KNOWN_BYTES:
+            context = (window[at] | np.uint64(back << 32)) * np.uint64(0x9E3779B97F4A7C15)
+            context ^= context >> np.uint64(29)
+            yield (context * np.uint64(0xBF58476D1CE4E5B9)) & ~np.uint64(255) | data[at]
+    yield word_prefixes(data, IN_WORD)[at] & ~np.uint64(255) | data[at]
+
+
+def block_cells(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The length of each text with its end, and for each predictor the cells of all places."""
+    _, bounds = text_buffer(texts)
+    lengths = np.diff(bounds) + 1
+    cells, done = [np.empty(int(lengths.sum()), np.uint64) for _ in range(PREDICTORS)], 0
+    for part in blocks(iter([pa.record_batch({"text": texts})]), block_bytes=PASS_BYTES):
+        data, starts, length = _spaced(part.column("text"))
+        at = _runs(starts, length)
+        for k, found in enumerate(_cells(data, at)):
+            cells[k][done:done + len(at)] = found
+        done += len(at)
+    return lengths, cells
+
+
+def count_cells(cells: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells in order, and at how many of the ``learned`` places each stands."""
+    some = np.sort(cells[learned])
+    first = np.flatnonzero(np.append(True, some[1:] != some[:-1])[:len(some)])
+    distinct, times = some[first], np.diff(np.append(first, len(some)))
+    rest = np.sort(cells[~learned])
+    every = np.sort(np.concatenate([distinct, rest[np.append(True, rest[1:] != rest[:-1])[:len(rest)]]]))
+    every = every[np.append(True, every[1:] != every[:-1])[:len(every)]]
+    n = np.zeros(len(every), np.uint32)
+    n[np.searchsorted(every, distinct)] = times
+    return every, n
+
+
+def ends_word(cells: np.ndarray) -> np.ndarray:
+    """Which of the word predictor's cells are the end of a word."""
+    return ~IN_WORD[(cells & np.uint64(255)).astype(np.int64)] & (cells > np.uint64(255))
+
+
+def cell_support(cells: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For each of the distinct ``cells`` in order, the log-odds that its context gives to each of its byte's eight bits.
+
+    ``n`` says how often each cell was seen.  Positive values speak for the bit that the byte has.
+    """
+    out, above = np.empty((8, len(cells)), np.int8), None
+    for level in range(9):
+        node = cells >> np.uint64(8 - level)
+        first = np.flatnonzero(np.append(True, node[1:] != node[:-1])[:len(node)])
+        same = np.repeat(np.add.reduceat(n, first), np.diff(np.append(first, len(n)))) if len(n) else n
+        if level:
+            odds = np.log((same + UNSEEN) / (above - same + UNSEEN)) * STEPS
+            out[level - 1] = np.clip(np.rint(odds), -127, 127)
+        above = same
+    return out
+
+
+def log10_probability(lengths: np.ndarray, places: list[np.ndarray], support: list[np.ndarray]) -> np.ndarray:
+    """Of each text and its end.
+
+    ``places`` says for each predictor which row of its ``support`` each place has, whose eight bytes are log-odds.
+    """
+    offset, total = np.cumsum(lengths) - lengths, np.zeros(len(lengths))
+    refined, slopes = np.zeros((2, len(lengths), PREDICTORS), np.float32)
+    live, done = np.arange(len(lengths)), 0
+    while (live := live[lengths[live] > done]).size:
+        for low in range(0, len(live), PASS_PLACES // PART):
+            texts = live[low:low + PASS_PLACES // PART]
+            part = np.minimum(lengths[texts] - done, PART)
+            first, at = np.cumsum(part) - part, _runs(offset[texts] + done, part)
+            rows = [s[p[at]] for s, p in zip(support, places, strict=True)]
+            odds = [r.view(np.int8).reshape(-1, 8).T.astype(np.float32, order="C") for r in rows]
+            known = sum((r != 0).astype(np.int8) for r in rows[1:])
+            mixed = np.zeros((8, len(at)), np.float32)
+            for k in range(PREDICTORS):
+                mixed += odds[k] * ((START_WEIGHTS[:, k] / np.float32(-STEPS))[known] + np.repeat(refined[texts, k], part))
+            wrong = np.exp(np.clip(mixed, -SUREST, SUREST, out=mixed), out=mixed)
+            # One logarithm for the product over eight bits, which floats can hold.
+            chance = 1 + wrong
+            error = wrong / chance
+            total[texts] += np.add.reduceat(np.log(np.prod(chance, axis=0)), first, dtype=np.float64)
+            for k in range(PREDICTORS):
+                slopes[texts, k] += np.add.reduceat(np.einsum("ij,ij->j", error, odds[k]), first)
+            refined[texts] = slopes[texts] / np.float32(-STEPS * STEPS * (done + PART + INERTIA))
+        done += PART
+    return -total / np.log(10)
+
+
+def _pack(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """Rows of at most ``block_bytes`` of text, or one text, each with a number of its own."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, waiting, size = TaskContext.get().partitionId() << 32, [], 0
+
+        def packed() -> pa.RecordBatch:
+            table = pa.Table.from_batches(waiting).combine_chunks()
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_table(table)
+            learned = len(table) - pa.compute.sum(table.column("held_out")).as_py()
+            return pa.record_batch({"block": pa.array([number], pa.int64()), "learned": pa.array([learned], pa.int64()),
+                                    "docs": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+        for part in blocks(batches, block_bytes=block_bytes // 8):
+            more = part.column("text").nbytes
+            if waiting and size + more > block_bytes:
+                yield packed()
+                number, waiting, size = number + 1, [], 0
+            waiting.append(part)
+            size += more
+        if waiting:
+            yield packed()
+
+    return docs.mapInArrow(pack, "block long, learned long, docs binary")
+
+
+def _unpack(docs: bytes) -> pa.Table:
+    return pa.ipc.open_stream(docs).read_all().combine_chunks()
+
+
+def _text(table: pa.Table) -> pa.Array:
+    return pa.concat_arrays(table.column("text").chunks) if len(table) else pa.array([], pa.string())
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second ones and so on, which compresses better."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind)[:, 0]
+
+
+def _ask(blocks_: DataFrame, shards: int) -> DataFrame:
+    """For each block and each shard that owns some of its contexts, the block's cells there and their training counts.
+
+    Shard ``PREDICTORS * s + k`` owns the ``s``-th range of predictor ``k``'s contexts.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, docs in zip(batch.column("block").to_pylist(), batch.column("docs"), strict=True):
+                table = _unpack(docs.as_py())
+                lengths, every = block_cells(_text(table))
+                learned = np.repeat(~table.column("held_out").to_numpy(), lengths)
+                for k in range(PREDICTORS):
+                    cells, n = count_cells(every[k], learned)
+                    every[k] = None
+                    owner = ((cells >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+                    bounds = np.searchsorted(owner, np.arange(shards + 1, dtype=np.uint64))
+                    for s in np.flatnonzero(np.diff(bounds)):
+                        own = slice(bounds[s], bounds[s + 1])
+                        yield pa.record_batch({"shard": pa.array([PREDICTORS * s + k], pa.int64()), "block": pa.array([block], pa.int64()),
+                                               "cells": pa.array([_planes(cells[own])], pa.binary()), "n": pa.array([_planes(n[own])], pa.binary())})
+
+    return blocks_.select("block", "docs").mapInArrow(ask, "shard long, block long, cells binary, n binary")
+
+
+def _answer(asked: DataFrame) -> DataFrame:
+    """For each row of :func:`_ask` the cells' log-odds over all blocks, and how often each word of the block occurs.
+
+    Each shard of words adds a row without log-odds: how many words it has, and how often they occur, under a
+    block number below zero.
     """
-    cell, n = _context_counts(docs)
-    frequency = np.bincount((cell & np.uint64(255)).astype(np.int64), n, 256) / ORDERS
-    codes = np.full(256, ESCAPE, np.uint8)
-    common = np.argsort(-frequency, kind="stable")[:ESCAPE]
-    codes[np.sort(common)] = np.arange(ESCAPE)
-    rest = np.where(codes == ESCAPE, frequency + 0.5, 0)
-    rest = np.where(codes == ESCAPE, -np.log(np.maximum(rest, 0.5) / rest.sum()), 0).astype(np.float32)
-    weights = np.full((CODE_BITS, 2, ORDERS), 0.3 / STEPS)
-    chosen = docs.select(F.xxhash64("doc_id", "text", F.lit(7)).alias("place"), F.substring("text", 1, sample_chars).alias("text"))
-    size = min(sample_texts, -(-docs.count() // 5))
-    sample = pa.array([r.text for r in chosen.orderBy("place").limit(size).collect()], pa.string())
-    if len(sample):
-        data, starts, lengths = _spaced(sample)
-        at = _coded_places(starts, lengths)
-        others = ContextMixer(codes, rest, _context_table(*_without(cell, n, sample), codes), weights)
-        _fit_weights(others, [others.table.find(c) for c in _contexts(data, at)], codes[data[at]].astype(np.int64))
-    return ContextMixer(codes, rest, _context_table(cell, n, codes), weights)
-
-
-def _fit_weights(mixer: ContextMixer, slots: list[np.ndarray], code: np.ndarray, steps: int = 12) -> None:
-    """Newton steps of a logistic regression for each place of the bit and each state of the longest context."""
-    for level in range(CODE_BITS):
-        stored_odds, bit = mixer._inputs(slots, code, level)
-        known = stored_odds[-1] != 0
-        for gate in (0, 1):
-            x, y = stored_odds[:, known == gate].astype(np.float64) / STEPS, bit[known == gate]
-            sign = 1 - 2 * y
-
-            def loss(w):
-                return np.logaddexp(0, sign * (w @ x)).sum() + 0.5 * ((w - 0.3) ** 2).sum()
-
-            w = np.full(ORDERS, 0.3)
-            for _ in range(steps):
-                p = 1 / (1 + np.exp(-np.clip(w @ x, -30, 30)))
-                slope = x @ (y - p) - (w - 0.3)
-                move = np.linalg.solve((x * (p * (1 - p))) @ x.T + np.eye(ORDERS), slope)
-                # Far from the optimum a whole step can lead away from it.
-                while loss(w + move) > loss(w) and np.abs(move).max() > 1e-6:
-                    move /= 2
-                w = w + move
-            mixer.weights[level, gate] = w / STEPS
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """Exact number of occurrences of every word (by 64-bit hash) in all of ``docs``: ``word``, ``n``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, block_bytes=8 << 20):
-            data, bounds = text_buffer(block.column("text"))
-            word, n = np.unique(words_of(LOWER[data], bounds, NON_SPACE).hashes, return_counts=True)
-            yield pa.record_batch({"word": word.view(np.int64), "n": n.astype(np.int64)})
-
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-_SCORES = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>"
-
-
-def score_documents(docs: DataFrame, held_out: Column, frequent_words: int = 1 << 17) -> DataFrame:
+
+    def answer(table: pa.Table) -> pa.Table:
+        shard = table.column("shard")[0].as_py()
+        cells = [_from_planes(x.as_py(), np.uint64) for x in table.column("cells")]
+        bounds = np.cumsum([0, *map(len, cells)])
+        n = np.concatenate([_from_planes(x.as_py(), np.uint32) for x in table.column("n")])
+        which, distinct = pd.factorize(np.concatenate(cells))
+        order = np.argsort(distinct)
+        distinct, sums = distinct[order], np.bincount(which, n, len(distinct)).astype(float)[order]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        which, support = place[which], cell_support(distinct, sums)
+        blocks_, odds, counts = table.column("block").to_pylist(), [], []
+        ends = np.zeros(len(distinct), bool)
+        if shard % PREDICTORS == WORD:
+            ends = ends_word(distinct)
+            word = distinct[ends] >> np.uint64(8)
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[:len(word)])
+            times = np.add.reduceat(sums[ends], first) if len(first) else np.zeros(0)
+            each = np.zeros(len(distinct), np.int64)
+            each[ends] = np.repeat(times, np.diff(np.append(first, len(word))))
+        for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+            own = which[low:high]
+            odds.append(support[:, own].tobytes())
+            counts.append(_planes(each[own[ends[own]]]) if ends.any() else b"")
+        if ends.any():
+            blocks_, odds = [*blocks_, -1 - shard], [*odds, None]
+            counts.append(_planes(np.array([np.count_nonzero(times), times.sum()], np.int64)))
+        return pa.table({"block": pa.array(blocks_, pa.int64()), "shard": pa.array([shard] * len(blocks_), pa.int64()),
+                         "odds": pa.array(odds, pa.binary()), "counts": pa.array(counts, pa.binary())})
+
+    return asked.groupBy("shard").applyInArrow(answer, "block long, shard long, odds binary, counts binary")
+
+
+_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
+
+
+def _score(packed: pa.Table, answers: pa.Table) -> pa.Table:
+    """The rows of a block, or a shard's numbers of words (``n_known``) and of their occurrences (``n_tokens``)."""
+    if not len(packed):
+        words, times = _from_planes(answers.column("counts")[0].as_py(), np.int64)
+        return pa.table({"doc_id": pa.array([None], pa.int64()), "held_out": pa.array([None], pa.bool_()), "n_tokens": [int(times)],
+                         "n_known": [int(words)], "base": pa.array([None], pa.float64()), "score": pa.array([None], pa.float64())})
+    table = _unpack(packed.column("docs")[0].as_py())
+    lengths, every = block_cells(_text(table))
+    answers = answers.select(["shard", "odds", "counts"]).sort_by("shard")
+    owner, places, support = answers.column("shard").to_numpy() % PREDICTORS, [], []
+    for k in range(PREDICTORS):
+        which, distinct = pd.factorize(every[k])
+        every[k] = None
+        order, own = np.argsort(distinct), answers.filter(pa.array(owner == k))
+        rows = np.empty(len(distinct), np.int64)
+        rows[order] = np.concatenate([_from_planes(x.as_py(), np.int64) for x in own.column("odds")])
+        places.append(which.astype(np.int32))
+        support.append(rows)
+        if k == WORD:
+            times = np.full(len(distinct), -1)
+            times[order[ends_word(distinct[order])]] = np.concatenate(
+                [_from_planes(x.as_py(), np.int64) for x in own.column("counts")])
+    times = times[places[WORD]]
+    at = np.flatnonzero(times >= 0)
+    text = np.repeat(np.arange(len(lengths)), lengths)[at]
+    return pa.table({
+        "doc_id": table.column("doc_id"), "held_out": table.column("held_out"), "n_tokens": np.bincount(text, minlength=len(lengths)) + 1,
+        "n_known": np.bincount(text[times[at] > 0], minlength=len(lengths)),
+        "base": np.bincount(text, np.log10(times[at] + 0.5), len(lengths)).astype(float), "score": log10_probability(lengths, places, support)})
+
+
+def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = 8 << 20) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``) with models learned from those that aren't ``held_out``.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (those seen in training),
     ``train_tokens``, ``base_score`` (unigram model with half a count added to every token and to one unknown)
-    and ``score`` (the mixer), both as log10 of the text's probability.  A null text is empty.
+    and ``score`` (the mixer), both as log10 of the text's probability.  A null text is empty; repeated rows and
+    rows without an id are scored and learned each on its own; other columns are ignored.
 
-    The most frequent words' counts go to every task; the others are looked up by a join.
+    A task holds the distinct contexts of about ``block_bytes`` of text; a text beyond that is a block of its own.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out"))
-    training = docs.filter(~F.col("held_out"))
-    mixer = fit_mixer(training)
-    vocabulary = stored(word_counts(training))
-    ends = training.count()
-    words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    train_tokens = words[0] + ends
-    norm = float(np.log10(train_tokens + 0.5 * (words[1] + (ends > 0) + 1)))
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow().sort_by("word")
-    frequent, counts = top.column("word").to_numpy(), top.column("n").to_numpy()
-    # Every executor keeps its own copy on disk, and most of the table is zeros.
-    shared = docs.sparkSession.sparkContext.broadcast(zlib.compress(pickle.dumps((mixer, frequent, counts)), 1))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, frequent, counts = pickle.loads(zlib.decompress(shared.value))
-        row = TaskContext.get().partitionId() << 33
-        for block in blocks(batches, block_bytes=1 << 19):
-            data, bounds = text_buffer(block.column("text"))
-            found = words_of(LOWER[data], bounds, NON_SPACE)
-            word = found.hashes.view(np.int64)
-            at = np.minimum(np.searchsorted(frequent, word), max(0, len(frequent) - 1))
-            hit = frequent[at] == word if len(frequent) else np.zeros(len(word), bool)
-            logs = np.zeros(len(word) + 1)
-            logs[:-1][hit] = np.log10(counts[at[hit]] + 0.5)
-            sums, hits = np.append(0, np.cumsum(logs[:-1])), np.append(0, np.cumsum(hit))
-            known = np.diff(hits[found.bounds])
-            rare = pa.ListArray.from_arrays((found.bounds - hits[found.bounds]).astype(np.int32), word[~hit])
-            rows = row + np.arange(block.num_rows)
-            row += block.num_rows
-            yield pa.record_batch([
-                pa.array(rows), block.column("doc_id"), block.column("held_out"), pa.array(found.counts + 1), pa.array(known + int(ends > 0)),
-                pa.array(np.diff(sums[found.bounds]) + np.log10(ends + 0.5)), pa.array(mixer.log10_probability(block.column("text"))), rare],
-                names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
-
-    scored = stored(docs.mapInArrow(score, _SCORES))
-    looked_up = (scored.select("row", F.explode("rare").alias("word")).join(vocabulary, "word", "left")
-                 .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"), F.count("n").alias("known")))
-    return scored.join(looked_up, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * norm).alias("base_score"), "score")
+    chosen = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    packed = stored(_pack(chosen, block_bytes))
+    sizes = packed.agg(F.count("*").alias("blocks"), F.coalesce(F.sum("learned"), F.lit(0)).alias("texts")).first()
+    answers = _answer(_ask(packed, max(1, sizes.blocks)))
+    found = stored(packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score, _SCORES))
+    words = found.filter("base is null").agg(F.coalesce(F.sum("n_known"), F.lit(0)), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
+    # A text's end is a token too, seen once for each training text.
+    total, distinct = words[1] + sizes.texts, words[0] + (sizes.texts > 0)
+    norm = float(np.log10(total + 0.5 * (distinct + 1)))
+    return found.filter("base is not null").select(
+        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.lit(int(sizes.texts > 0))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + float(np.log10(sizes.texts + 0.5)) - F.col("n_tokens") * norm).alias("base_score"), "score")

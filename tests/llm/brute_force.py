@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from math import log10
+from math import exp, log, log10
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -66,3 +66,33 @@ def exact_values(text: str) -> list[tuple[int, int, int]]:
             found.append((*m.span(), 2))
     found += [(*m.span(), 3) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 10 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
     return sorted(found, key=lambda s: (s[0], s[2]))
+
+
+def mixed_log10(texts: dict[int, str | None], learned: set[int]) -> dict[int, float]:
+    """Log-probability of each text by mixing what 2 bytes, 4 bytes and the word before each bit predict, one bit at a time."""
+    def places(text):
+        data = b"\xff" * 4 + bytes(b + 32 if 65 <= b <= 90 else b for b in (text or "").encode()) + b"\xff"
+        word = b""
+        for i in range(4, len(data)):
+            yield (("2", data[i - 2:i]), ("4", data[i - 4:i]), ("word", word)), format(data[i], "08b")
+            word = b"" if data[i] in b" \t\n\v\f\r" else word + data[i:i + 1]
+
+    seen = Counter((context, bits[:n]) for i in learned for contexts, bits in places(texts[i]) for context in contexts for n in range(9))
+    out = {}
+    for i, text in texts.items():
+        total, refined, slope = 0.0, [0.0] * 3, [0.0] * 3
+        for place, (contexts, bits) in enumerate(places(text)):
+            if place and place % 128 == 0:
+                refined = [s / (place + 300) for s in slope]
+            odds = [[round(16 * log((seen[c, bits[:n + 1]] + 0.1) / (seen[c, bits[:n]] - seen[c, bits[:n + 1]] + 0.1))) / 16
+                     for n in range(8)] for c in contexts]
+            odds = [[max(-127 / 16, min(127 / 16, x)) for x in row] for row in odds]
+            start = ((1.0, 0.0, 0.0), (0.1, 0.7, 0.0), (0.0, 0.6, 0.3))[any(odds[1]) + any(odds[2])]
+            for n in range(8):
+                mixed = sum((start[k] + refined[k]) * odds[k][n] for k in range(3))
+                wrong = 1 / (1 + exp(max(-10, min(10, mixed))))
+                total += log10(1 - wrong)
+                for k in range(3):
+                    slope[k] += wrong * odds[k][n]
+        out[i] = total
+    return out

@@ -1,10 +1,9 @@
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cadence.llm import language_model, token_files, vector_search
-from llm.brute_force import unigram
+from llm.brute_force import mixed_log10, unigram
 from llm.texts import prose, table
 
 
@@ -54,9 +53,24 @@ def test_the_mixer_learns_every_context_of_texts_without_ids(spark):
     letters = np.random.default_rng(3).integers(97, 123, (300, 1000), dtype=np.uint8)
     texts = [row.tobytes().decode() for row in letters]
     docs = spark.createDataFrame([(None, t) for t in (*texts, *(f"{t} again" for t in texts))], "doc_id long, text string")
-    mixer = language_model.fit_mixer(docs)
+    scores = [r.score for r in language_model.score_documents(docs, F.lit(False), block_bytes=50_000).collect()]
     # Each text is known from its copy, so a letter costs much less than one of 26.
-    assert mixer.log10_probability(pa.array(texts)).sum() > -0.1 * letters.size * np.log10(26)
+    assert len(scores) == 600 and sum(scores) > -0.1 * 2 * letters.size * np.log10(26)
+
+
+def test_mixed_probabilities_equal_a_plain_version_in_blocks_of_any_size(spark):
+    texts = {i: prose("de" if i % 2 else "en", 15 + 3 * i, i) for i in range(40)} | {50: "", 51: None, 52: "a\0b é\t  Ende "}
+    expected = mixed_log10(texts, {i for i in texts if i % 5 != 1})
+    for block_bytes in (1, 2000, 1 << 20):
+        found = language_model.score_documents(table(spark, texts), F.col("doc_id") % 5 == 1, block_bytes).collect()
+        assert {r.doc_id: r.score for r in found} == pytest.approx(expected, rel=1e-4)
+
+
+def test_scores_of_no_texts_and_of_texts_without_any_to_learn_from(spark):
+    docs = table(spark, {1: "two words", 2: None})
+    assert language_model.score_documents(docs.limit(0), F.lit(False)).count() == 0
+    rows = language_model.score_documents(docs.withColumn("block", F.lit("x")), F.lit(True)).collect()
+    assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows} == {(1, 3, 0, 0), (2, 1, 0, 0)}
 
 
 def test_token_files_give_back_their_documents(spark, tmp_path):
