@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -197,13 +198,14 @@ def _text(table: pa.Table) -> pa.Array:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """The values' first bytes, then their second ones and so on, which compresses better."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """Compressed, with the values' first bytes before their second ones and so on."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def _from_planes(data: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind)[:, 0]
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind)[:, 0]
 
 
 def _ask(blocks_: DataFrame, shards: int) -> DataFrame:
@@ -250,18 +252,17 @@ def _answer(asked: DataFrame) -> DataFrame:
         place[order] = np.arange(len(order))
         which, support = place[which], cell_support(distinct, sums)
         blocks_, odds, counts = table.column("block").to_pylist(), [], []
-        ends = np.zeros(len(distinct), bool)
+        ends, each = np.zeros(len(distinct), bool), np.zeros(len(distinct), np.int64)
         if shard % PREDICTORS == WORD:
             ends = ends_word(distinct)
             word = distinct[ends] >> np.uint64(8)
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[:len(word)])
             times = np.add.reduceat(sums[ends], first) if len(first) else np.zeros(0)
-            each = np.zeros(len(distinct), np.int64)
             each[ends] = np.repeat(times, np.diff(np.append(first, len(word))))
         for low, high in zip(bounds[:-1], bounds[1:], strict=True):
             own = which[low:high]
-            odds.append(support[:, own].tobytes())
-            counts.append(_planes(each[own[ends[own]]]) if ends.any() else b"")
+            odds.append(zstandard.compress(support[:, own].tobytes(), 1))
+            counts.append(_planes(each[own[ends[own]]]))
         if ends.any():
             blocks_, odds = [*blocks_, -1 - shard], [*odds, None]
             counts.append(_planes(np.array([np.count_nonzero(times), times.sum()], np.int64)))
