@@ -44,12 +44,13 @@ def copies_to_take(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
     """Add ``size`` (words), ``source_size``, ``target`` and ``copies`` to every document.
 
     All rows are kept, those to be taken 0 times too.  A null text has size 0.  Documents of equal size
-    are ordered by a hash of ``doc_id``, so a rerun takes the same ones.  Columns of these names are replaced.
+    are ordered by a hash of ``doc_id`` and text, so a rerun takes the same ones, also where ids are missing or
+    repeated; of equal rows any is taken.  Columns of these names are replaced.
     """
     cells = 1 + docs.count() // rows_per_cell
     sized = (docs.withColumn("size", word_count(F.col("text")))
              .withColumn("_key", F.concat(F.when(F.col("source").isNull(), "").otherwise("="), F.coalesce("source", F.lit(""))))
-             .withColumn("_hash", F.xxhash64("doc_id", F.lit(seed))).withColumn("_cell", F.pmod("_hash", F.lit(cells))))
+             .withColumn("_hash", F.xxhash64("doc_id", "text", F.lit(seed))).withColumn("_cell", F.pmod("_hash", F.lit(cells))))
     counts = stored(sized.groupBy("_key", "size", "_cell").agg(F.count("*").alias("rows"), F.first("source").alias("source")))
     sources = counts.groupBy("_key").agg(F.first("source").alias("source"), F.sum(F.col("size") * F.col("rows")).alias("source_size"))
     targets = stored(source_targets(sources, weights, share, most).drop("source"))
@@ -66,7 +67,10 @@ def copies_to_take(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
 
 
 def mix_sources(docs: DataFrame, **settings) -> DataFrame:
-    """The mixed corpus: every document as often as it is taken, with the columns of ``docs``."""
-    taken = copies_to_take(docs, **settings)
-    repeated = taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-    return repeated.select(*[c for c in docs.columns])
+    """The mixed corpus: every document as often as it is taken, with the columns of ``docs``, whatever their names.
+
+    A null text has no words to take: such documents are taken like others of size 0.  An empty table stays empty.
+    """
+    whole = docs.select("doc_id", "text", "source", F.struct("*").alias("_document"))
+    repeated = copies_to_take(whole, **settings).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return repeated.select("_document.*")

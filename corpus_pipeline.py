@@ -8,6 +8,7 @@ executor costs one stage's work at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.llm import decontamination, language, mixing, near_duplicates, sharding
 from cadence.session import configure, work_dir
@@ -16,9 +17,8 @@ SHARDS = 24
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is clear; those without a letter, or with a near tie of languages, go."""
-    dictionaries = language.fit_dictionaries(docs)
-    return language.identify_language(docs, dictionaries).filter("not language.rejected").select(*docs.columns)
+    """Documents whose language is clear; those without text or a letter, or with a near tie of languages, go."""
+    return docs.filter(~language.language_of(F.col("text"), language.fit_dictionaries(docs))["rejected"])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,17 +27,17 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of which less than a twentieth stands in benchmark items."""
+    """Documents of which less than a twentieth stands in benchmark items; a null text stays."""
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them; a missing source is a source of its own."""
     return mixing.mix_sources(docs)
 
 
 def shard_by_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their ``shard``."""
+    """Documents with their ``shard``, which replaces a column of that name; equal ids, also null, share one."""
     return sharding.assign_shards(docs, "doc_id", SHARDS)
 
 
