@@ -96,6 +96,13 @@ def test_json_sink_round_trip_with_nulls(spark):
     assert sorted(tuple(r) for r in back.collect()) == [("a", None, -0.0), ("b", 2, 1.5)]
 
 
+def test_repeated_rows_take_little_room_as_json(spark, tmp_path):
+    df = spark.range(0, 20_000, 1, 2).selectExpr("id % 2 AS k", "'the same text' AS t")
+    sink_json(df, str(tmp_path / "json"))
+    assert spark.read.json(str(tmp_path / "json")).groupBy("k", "t").count().collect() == [(0, "the same text", 10_000), (1, "the same text", 10_000)]
+    assert sum(part.stat().st_size for part in (tmp_path / "json").glob("part-*")) < 20_000
+
+
 def test_backfill_reads_only_folders_in_range(spark, capsys):
     root = tempfile.mkdtemp(prefix="run-") + "/logs"
     df = spark.createDataFrame(
