@@ -81,3 +81,29 @@ def test_token_files_give_back_their_documents(spark, tmp_path):
     found = token_files.document_lengths(spark, str(tmp_path), 0, block_tokens=7).collect()
     lengths = {(r.file.rsplit("/", 1)[1], r.document): r.n_tokens for r in found}
     assert lengths == {(name, i): len(d) for name, documents in files.items() for i, d in enumerate(documents)}
+
+
+def test_token_files_are_read_in_splits_of_any_size(spark, tmp_path):
+    # The second file starts with the bytes of a byte order mark, the separator's bytes hold a line feed, and tokens lie across splits.
+    rng = np.random.default_rng(5)
+    for width, separator in ((2, 10), (4, 0x0A0A0A0A), (8, 0)):
+        folder, expected = tmp_path / str(width), {}
+        folder.mkdir()
+        for name in ("a", "b"):
+            tokens = rng.choice([separator, 10, 2560, 0x0A0A, 7, 0x0A00], 3000).astype(f"<u{width}")
+            if name == "b":
+                tokens[:2] = np.frombuffer((b"\xef\xbb\xbf" + b"\1" * 13)[:2 * width], f"<u{width}")
+            tokens.tofile(folder / name)
+            ends = np.flatnonzero(tokens == separator)
+            ends = ends if ends[-1] == 2999 else np.append(ends, 3000)
+            expected |= {(name, i): n for i, n in enumerate(np.diff(ends, prepend=-1) - 1)}
+        # No file may be read as one value, as if it were larger than Spark allows for that.
+        settings = {"spark.sql.files.maxPartitionBytes": "333b", "spark.sql.sources.binaryFile.maxLength": "1000"}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            found = token_files.document_lengths(spark, str(folder), separator, width).collect()
+        finally:
+            for name in settings:
+                spark.conf.unset(name)
+        assert {(r.file.rsplit("/", 1)[1], r.document): r.n_tokens for r in found} == expected
