@@ -111,43 +111,35 @@ def read_station_departures(spark: SparkSession, sink: str) -> DataFrame:
     return read_totals(spark, sink, **STATION_DEPARTURES)
 
 
-def _null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]):
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[f"_seen_{c}"])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def dedup_events_stream(spark: SparkSession, log_root: str, sink: str, checkpoint: str,
                         redelivery_days: int = 8, max_files_per_trigger: int | None = 32,
                         available_now: bool = True) -> StreamingQuery:
     """Load each log event once (all fields but the file equal, NULLs equal), with
     ``first_file``, the earliest file that delivered it.
 
-    Each micro-batch is reduced to one row per event with its smallest file, then
-    anti-joined (null-safe, on every field) against the events already loaded whose
-    event date lies within ``redelivery_days`` of the batch; only the loaded table's
-    partitions for those dates are read.  The loaded table is partitioned by event date
-    and is the seen-event state: a batch replayed after a failure finds its own rows and
-    adds nothing, so progress in the checkpoint plus the table give exactly-once loads.
+    Each micro-batch is grouped on every field together with the events already loaded
+    whose event date lies within ``redelivery_days`` of the batch, so rows move once; groups
+    without a loaded event are new.  Only the loaded table's partitions for those dates are
+    read.  The loaded table is partitioned by event date and is the seen-event state: a batch
+    replayed after a failure finds its own rows and adds nothing, so progress in the checkpoint
+    plus the table give exactly-once loads.
     """
     stream = _log_stream(spark, log_root, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        firsts = (batch.groupBy(*LOG_EVENT_COLUMNS).agg(F.min("source_file").alias("first_file"))
-                  .withColumn("event_date", epoch_ms_to_date("ts")))
-        low = firsts.agg(F.min("event_date")).first()[0]
+        low = batch.agg(F.min(epoch_ms_to_date("ts"))).first()[0]
         if low is None:
             return
+        rows = batch.select(*LOG_EVENT_COLUMNS, F.col("source_file").alias("first_file"), F.lit(False).alias("loaded"))
         try:
             loaded = spark.read.parquet(sink)
         except AnalysisException:
             loaded = None
         if loaded is not None:
             recent = loaded.where(F.col("event_date") >= F.date_sub(F.lit(low), redelivery_days))
-            seen = recent.select(*[F.col(c).alias(f"_seen_{c}") for c in LOG_EVENT_COLUMNS])
-            firsts = firsts.join(seen, _null_safe_match(firsts, seen, LOG_EVENT_COLUMNS), "left_anti")
+            rows = rows.unionByName(recent.select(*LOG_EVENT_COLUMNS, "first_file", F.lit(True).alias("loaded")))
+        events = rows.groupBy(*LOG_EVENT_COLUMNS).agg(F.min("first_file").alias("first_file"), F.bool_or("loaded").alias("loaded"))
+        firsts = events.where(~F.col("loaded")).drop("loaded").withColumn("event_date", epoch_ms_to_date("ts"))
         firsts.write.mode("append").partitionBy("event_date").parquet(sink)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
