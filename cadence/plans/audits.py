@@ -38,8 +38,13 @@ EVENT_COLUMNS = [
 
 def duplicate_log_rows(log_events: DataFrame) -> DataFrame:
     """Events delivered more than once (all columns but the file equal, NULLs equal),
-    with the number of copies and of distinct files holding them."""
-    per_event = log_events.groupBy(*EVENT_COLUMNS).agg(
+    with the number of copies and of distinct files holding them.
+
+    Most events come once.  So rows are first counted by a hash, and only those that share theirs are compared in full.
+    """
+    hashed = log_events.withColumn("_hash", F.xxhash64(*EVENT_COLUMNS))
+    shared = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    per_event = hashed.join(shared, "_hash", "left_semi").groupBy(*EVENT_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"))
     return per_event.where(F.col("copies") > 1).select(
         F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id"),

@@ -9,8 +9,10 @@ import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cadence.jobs import analytics as jobs
+from cadence.plans.audits import EVENT_COLUMNS, duplicate_log_rows
 from cadence.plans.subscriptions import BUCKET_MS, user_level_timeline
 from conftest import assert_same_rows, duck
 
@@ -34,6 +36,13 @@ def test_matches_sql(spark, request, which, job, sql):
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
 
 
+def test_only_events_that_share_a_hash_are_compared_in_full(spark):
+    rows = spark.createDataFrame([(-0.0, "a"), (0.0, "b"), (None, "a"), (None, "a"), (1.0, "a")], "length double, source_file string")
+    found = duplicate_log_rows(rows.select("*", *[F.lit("x").alias(name) for name in EVENT_COLUMNS if name != "length"]))
+    assert sorted((r.copies, r.files) for r in found.collect()) == [(2, 1), (2, 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_distinct_listeners_within_error(spark, small_dir):
     got = {r.song: r.listeners for r in jobs.approx_distinct_listeners(spark, small_dir).collect()}
     exact = dict(duck(small_dir).sql("""
