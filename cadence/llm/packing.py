@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -29,46 +28,52 @@ def binary_lengths(tokens: int, most: int = MAX_LENGTH) -> list[int]:
     return [most] * (tokens // most) + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Token ids of texts, as unsigned 32-bit numbers, for vocabularies whose tokens never span white space and never
     join letters or digits with punctuation.
 
-    Each distinct word is encoded once and remembered; when the memory is full, it begins anew.
+    Each distinct word is encoded when it is first met, and remembered; when the memory is full, it begins anew.
     """
 
     def __init__(self, vocabulary: str, most_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        normalizer = self.tokenizer.normalizer
-        self.folds_case = normalizer is not None and normalizer.normalize_str("AZÀÞ") == "azàþ"
-        self.most_words, self.known = most_words, {"": b""}
+        self.model, self.most_words = self.tokenizer.model, most_words
+        self.spelling = self._spelling()
+        self.letters = frozenset(map(chr, self.spelling))
+
+    def _spelling(self) -> dict[int, str]:
+        """How the model spells each letter below U+0100, or nothing where a word of letters can be more than one piece."""
+        normalizer, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer.pre_tokenize_str
+
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in cut(normalizer.normalize_str(text) if normalizer else text)]
+
+        spelling = {code: "".join(pieces(chr(code))) for code in range(0x100) if chr(code).isalpha()}
+        letters = 2 * "".join(map(chr, spelling))
+        ordinary = all(token.special for token in self.tokenizer.get_added_tokens_decoder().values())
+        return spelling if ordinary and pieces(letters) == [letters.translate(spelling)] else {}
+
+    def __missing__(self, word: str) -> bytes:
+        core = word.rstrip(_PUNCTUATION)
+        if core != word and core[-1:].isalnum():
+            # Punctuation after a letter or digit begins a new token.
+            found = self[core] + self[word[len(core):]]
+        elif self.letters.issuperset(word):
+            # The model alone takes about a quarter of the whole tokenizer's time.
+            found = np.array([token.id for token in self.model.tokenize(word.translate(self.spelling))], dtype="<u4").tobytes()
+        else:
+            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if len(self) >= self.most_words:
+            self.clear()
+        self[word] = found
+        return found
 
     def ids(self, text: str) -> bytes:
-        words = text.split()
-        unknown = set(words).difference(self.known)
-        if len(unknown) + len(self.known) > self.most_words:
-            self.known, unknown = {"": b""}, set(words)
-        if unknown:
-            self._learn(unknown)
-        return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: set[str]) -> None:
-        # Punctuation after a letter or digit begins a new token, so "Word." is "word" and "." where case doesn't count.
-        parts = {}
-        for word in words:
-            core = word.rstrip(_PUNCTUATION)
-            core = core if core[-1:].isalnum() else word
-            plain = core.lower() if self.folds_case and max(core) < "\u0100" else core
-            if plain != word:
-                parts[word] = plain, word[len(core):]
-        whole = words.difference(parts).union(*parts.values()).difference(self.known)
-        for batch in batched(whole, 1000):
-            for word, found in zip(batch, self.tokenizer.encode_batch_fast(list(batch), add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        for word, (plain, ending) in parts.items():
-            self.known[word] = self.known[plain] + self.known[ending]
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=1)

@@ -2,7 +2,7 @@ import json
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from cadence.llm import packing
 from llm.texts import prose, table
@@ -52,3 +52,19 @@ def test_sequences_of_one_length_stand_in_a_row(spark, vocabulary):
 def test_a_full_memory_of_words_changes_nothing(vocabulary):
     text = prose("en", 400, 3)
     assert packing.WordTokenizer(vocabulary, most_words=5).ids(text) == packing.WordTokenizer(vocabulary).ids(text)
+
+
+def test_new_words_of_letters_need_only_the_model(vocabulary):
+    tokenizer, whole = packing.WordTokenizer(vocabulary), Tokenizer.from_str(vocabulary)
+    tokenizer.tokenizer = None
+    text = "The thing ÀÉÎ straße"
+    assert tokenizer.ids(text) == np.array(whole.encode(text).ids, "<u4").tobytes()
+
+
+def test_words_that_fall_into_pieces_are_encoded_in_whole(vocabulary):
+    by_case, with_word = Tokenizer.from_str(vocabulary), Tokenizer.from_str(vocabulary)
+    by_case.normalizer = normalizers.NFC()
+    by_case.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(Regex("[A-Z]?[^A-Z]*"), "isolated"), by_case.pre_tokenizer])
+    with_word.add_tokens(["hin"])
+    for tokenizer in (by_case, with_word):
+        assert packing.WordTokenizer(tokenizer.to_str()).ids("tHe thing") == np.array(tokenizer.encode("tHe thing").ids, "<u4").tobytes()
