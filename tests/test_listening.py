@@ -58,6 +58,15 @@ def test_recommendations_with_few_songs(spark):
     assert [tuple(r) for r in recommendations.recommend_songs(events, until_ms=10).collect()] == [("b", 1, "x", "2")]
 
 
+def test_more_listeners_are_ranked_in_more_tasks(spark, monkeypatch):
+    events = spark.createDataFrame([(u, "x", s, "NextSong", 5) for u, s in ("a1", "a2", "b1")], "userId string, artist string, song string, page string, ts long")
+    tasks, rank = [], recommendations.ranked
+    monkeypatch.setattr(recommendations, "_TASK_ROWS", 1)
+    monkeypatch.setattr(recommendations, "ranked", lambda scored, songs: tasks.append(scored.rdd.getNumPartitions()) or rank(scored, songs))
+    assert [tuple(r) for r in recommendations.recommend_songs(events, until_ms=10).collect()] == [("b", 1, "x", "2")]
+    assert tasks == [5]
+
+
 def test_numbers_have_no_gaps(spark):
     rows = spark.range(5000).repartition(7).select((F.col("id") % 50).alias("k"), "id")
     numbered = number_rows(rows, [F.desc("k"), F.asc("id")], "n", first=3).orderBy("n").collect()
