@@ -50,15 +50,16 @@ def load_catalogue(spark: SparkSession, song_path: str, database: str) -> None:
     load_dimension(spark, hourly.artists(songs), f"{database}.artists", "insert-delete")
 
 
-def _write_by_date(df: DataFrame, path: str, required: str | None = None) -> None:
+def _write_by_date(df: DataFrame, path: str, required: str | None = None, dealt: bool = False) -> None:
     """Write ``df`` in folders by run date, rows of a date in as few files as their size allows.
 
+    ``dealt`` says that rows come from files of one date each; they needn't be moved then.
     Nulls in ``required`` are counted while rows are written, and fail the load.
     """
     counted = Observation()
     if required:
         df = df.observe(counted, F.count_if(F.col(required).isNull()).alias("nulls"))
-    df.hint("rebalance", RUN_DATE).write.partitionBy(RUN_DATE).parquet(path)
+    (df if dealt else df.hint("rebalance", RUN_DATE)).write.partitionBy(RUN_DATE).parquet(path)
     if required and counted.get["nulls"]:
         raise DataQualityError(f"{counted.get['nulls']} null values in {required}")
 
@@ -102,7 +103,7 @@ def load_dates(spark: SparkSession, log_root: str, song_path: str, database: str
         _write_by_date(facts, f"{run}/songplays", "sessionid")
         _write_by_date(hourly.users(events, (RUN_DATE,)), f"{run}/user_rows", "level")
         stored = spark.read.schema(facts.schema).parquet(f"{run}/songplays")
-        _write_by_date(hourly.time(stored, (RUN_DATE,)), f"{run}/time")
+        _write_by_date(hourly.time(stored, (RUN_DATE,)), f"{run}/time", dealt=True)
     days = {first + timedelta(days=n) for n in range((last - first).days + 1)}
     for name in BY_DATE:
         _publish(spark, f"`{database}`.`{name}`", {day: f"{run}/{name}/{RUN_DATE}={day}" for day in played}, days - played)
